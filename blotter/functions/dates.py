@@ -1,4 +1,4 @@
-"""Date and time column expressions for the archive's free-text dates.
+"""Date and time parsing for the archive's free-text incident dates.
 
 Two layouts occur, each matched from the first character in any case, with
 trailing text ignored:
@@ -8,72 +8,86 @@ trailing text ignored:
 
 either optionally followed by `` h:m:s`` and then `` am``/`` pm``. A missing or
 incomplete time gives the hour sentinel -1. Impossible dates give NULL.
+
+The parser is a DataFrame transform in three narrow projections: one regular
+expression pass rewrites the text into ``|``-separated fields, the fields are
+cast, and the calendar parts are derived from the resulting date. Keeping the
+stages apart stops the optimizer from inlining the regular expression into
+every output column, so each row is matched once and every stage stays inside
+whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLASH_DATE = r"^(\d{1,2})/(\d{1,2})/(20\d+)( (\d+):(\d+):(\d+)( (am|pm))?)?"
-DASH_DATE = r"^(\d{1,2})-([a-z]+)-(\d+)( (\d+):(\d+):(\d+)( (am|pm))?)?"
-ISO_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})([ t](\d{1,2}):(\d{1,2})(:(\d{1,2}))?)?"
+# Both layouts in one pattern. Groups: 1-3 slash month/day/year, 4-6 dash
+# day/month/year, 7-9 hour/minute/second, 10 am/pm.
+DATE_PATTERN = (
+    r"(?s)^(?:(\d{1,2})/(\d{1,2})/(20\d\d)|(\d{1,2})-([a-z]{3})-(\d+))"
+    r"(?: (\d+):(\d+):(\d+)(?: (am|pm))?)?.*$"
+)
+_FIELDS = "$1|$2|$3|$4|$5|$6|$7|$8|$9|$10"
+
+# ISO dates with an optional time, accepted by the daily snapshot sync.
+ISO_PATTERN = r"(?s)^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ t](\d{1,2}):(\d{1,2})(?::(\d{1,2}))?)?.*$"
+_ISO_FIELDS = "$1|$2|$3|$4|$5|$6"
 
 # English month abbreviations, January first.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 UNKNOWN_HOUR = -1.0
+DATE_PARTS = ["date", "year", "month", "day", "weekday", "hour"]
 
 
 def _int(c: Column) -> Column:
     return F.when(c != "", c).try_cast("int")
 
 
-def _hour(h: Column, m: Column, s: Column, ampm: Column) -> Column:
-    hh = h.try_cast("double")
-    hh = F.when((ampm == "am") & (hh == 12), F.lit(0.0)).when(
-        (ampm == "pm") & (hh > 0) & (hh < 12), hh + 12
-    ).otherwise(hh)
-    return hh + m.try_cast("double") / 60.0 + s.try_cast("double") / 3600.0
+def _fields(text: Column, pattern: str, fields: str) -> Column:
+    """The pattern's groups as an array of strings (empty when a group is absent)."""
+    return F.split(F.when(text.rlike(pattern), F.regexp_replace(text, pattern, fields)), r"\|")
 
 
-def parse_incident_date(c: Column) -> Column:
-    """Raw date text to struct<date, year, month, day, weekday, hour>.
+def _clock_hour(h: Column, m: Column, s: Column, ampm: Column) -> Column:
+    hh = _int(h).cast("double")
+    hh = F.when((ampm == "am") & (hh == 12), F.lit(0.0)).when((ampm == "pm") & (hh > 0) & (hh < 12), hh + 12).otherwise(hh)
+    return hh + _int(m) / 60.0 + _int(s) / 3600.0
 
-    weekday counts Monday as 0; hour is fractional, -1 when no full time is given.
-    Every field is NULL when the text does not match or names an impossible day.
-    """
-    s = F.lower(c)
-    slash = s.rlike(SLASH_DATE)
-    dash = ~slash & s.rlike(DASH_DATE)
 
-    def g1(i):
-        return F.regexp_extract(s, SLASH_DATE, i)
-
-    def g2(i):
-        return F.regexp_extract(s, DASH_DATE, i)
+def with_date_parts(df: DataFrame, source: str = "incident_date", names: dict[str, str] | None = None) -> DataFrame:
+    """Add date, year, month, day, weekday (Monday = 0) and fractional hour.
 
+    Every added column is NULL when the text matches no layout or names an
+    impossible day. ``names`` renames the added columns.
+    """
+    names = {k: k for k in DATE_PARTS} | (names or {})
+    g = [F.get(F.col("_dp"), i) for i in range(10)]
+    slash = g[0] != ""
     months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    dash_month = F.array_position(months, g2(2)).cast("int")
-    dash_year = F.when(F.length(g2(3)) == 2, _int(g2(3)) + 2000)
-    year = F.when(slash, _int(g1(3))).when(dash, dash_year)
-    month = F.when(slash, _int(g1(1))).when(dash, F.when(dash_month > 0, dash_month))
-    day = F.when(slash, _int(g1(2))).when(dash, _int(g2(1)))
-    stamp = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-    date = stamp.cast("date")
-
-    slash_hour = F.when(g1(4) == "", F.lit(UNKNOWN_HOUR)).otherwise(_hour(g1(5), g1(6), g1(7), g1(9)))
-    dash_hour = F.when(g2(4) == "", F.lit(UNKNOWN_HOUR)).otherwise(_hour(g2(5), g2(6), g2(7), g2(9)))
-    hour = F.when(slash, slash_hour).otherwise(dash_hour)
-    ok = date.isNotNull()
-    return F.struct(
-        date.alias("date"),
-        F.when(ok, F.year(date)).alias("year"),
-        F.when(ok, F.month(date)).alias("month"),
-        F.when(ok, F.dayofmonth(date)).alias("day"),
-        F.when(ok, F.weekday(date)).alias("weekday"),
-        F.when(ok, hour).cast("double").alias("hour"),
+    dash_month = F.array_position(months, g[4]).cast("int")
+    staged = df.withColumn("_dp", _fields(F.lower(F.col(source)), DATE_PATTERN, _FIELDS))
+    staged = staged.withColumns({
+        "_dy": F.when(slash, _int(g[2])).otherwise(F.when(F.length(g[5]) == 2, _int(g[5]) + 2000)),
+        "_dm": F.when(slash, _int(g[0])).otherwise(F.when(dash_month > 0, dash_month)),
+        "_dd": F.when(slash, _int(g[1])).otherwise(_int(g[3])),
+        "_dh": F.when(g[6] == "", F.lit(UNKNOWN_HOUR)).otherwise(_clock_hour(g[6], g[7], g[8], g[9])),
+    }).drop("_dp")
+    zero = F.lit(0)
+    staged = staged.withColumn(
+        "_dt", F.try_make_timestamp_ntz(F.col("_dy"), F.col("_dm"), F.col("_dd"), zero, zero, zero).cast("date")
     )
+    ok = F.col("_dt").isNotNull()
+    date = F.col("_dt")
+    return staged.withColumns({
+        names["date"]: date,
+        names["year"]: F.year(date),
+        names["month"]: F.month(date),
+        names["day"]: F.dayofmonth(date),
+        names["weekday"]: F.weekday(date),
+        names["hour"]: F.when(ok, F.col("_dh")).cast("double"),
+    }).drop("_dy", "_dm", "_dd", "_dh", "_dt")
 
 
 def compose_timestamp(date: Column, hour: Column) -> Column:
@@ -86,20 +100,23 @@ def compose_timestamp(date: Column, hour: Column) -> Column:
     return F.timestamp_add("MINUTE", minutes, date.cast("timestamp_ntz"))
 
 
-def parse_snapshot_timestamp(c: Column) -> Column:
-    """Snapshot date text to a minute timestamp: archive layouts first, then ISO.
+def with_incident_timestamp(df: DataFrame, source: str, out: str = "date", iso_fallback: bool = False) -> DataFrame:
+    """Add ``out``: the incident's minute timestamp (unknown time is midnight).
 
-    An unknown time is midnight; text matching no layout gives NULL.
+    With ``iso_fallback``, text matching neither archive layout is read as
+    ``YYYY-MM-DD`` with an optional ``HH:MM[:SS]``; anything else is NULL.
     """
-    parsed = parse_incident_date(c)
-    from_archive = compose_timestamp(parsed["date"], parsed["hour"])
-    s = F.lower(c)
-
-    def g(i):
-        return F.regexp_extract(s, ISO_DATE, i)
-
-    iso_day = F.try_make_timestamp_ntz(_int(g(1)), _int(g(2)), _int(g(3)), F.lit(0), F.lit(0), F.lit(0))
-    iso_minutes = F.when(g(4) == "", F.lit(0)).otherwise(_int(g(5)) * 60 + _int(g(6)))
-    iso_ok = s.rlike(ISO_DATE) & ((g(4) == "") | ((_int(g(5)) < 24) & (_int(g(6)) < 60)))
-    from_iso = F.when(iso_ok, F.timestamp_add("MINUTE", iso_minutes, iso_day))
-    return F.coalesce(from_archive, from_iso)
+    names = {k: f"_ts_{k}" for k in DATE_PARTS}
+    parsed = with_date_parts(df, source, names)
+    ts = compose_timestamp(F.col("_ts_date"), F.col("_ts_hour"))
+    if iso_fallback:
+        parsed = parsed.withColumn("_iso", _fields(F.lower(F.col(source)), ISO_PATTERN, _ISO_FIELDS))
+        g = [F.get(F.col("_iso"), i) for i in range(6)]
+        zero = F.lit(0)
+        day = F.try_make_timestamp_ntz(_int(g[0]), _int(g[1]), _int(g[2]), zero, zero, zero)
+        has_time = g[3] != ""
+        time_ok = ~has_time | ((_int(g[3]) < 24) & (_int(g[4]) < 60) & F.coalesce(_int(g[5]) < 60, F.lit(True)))
+        minutes = F.when(has_time, _int(g[3]) * 60 + _int(g[4])).otherwise(zero)
+        iso = F.when(time_ok, F.timestamp_add("MINUTE", minutes, day))
+        ts = F.coalesce(ts, iso)
+    return parsed.withColumn(out, ts).drop(*names.values(), "_iso")

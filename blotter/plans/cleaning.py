@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import parse_incident_date
+from blotter.functions.dates import DATE_PARTS, with_date_parts
 from blotter.functions.geo import normalize_zip
 from blotter.functions.text import normalize_text, parse_flag, short_category, title_case_city
 from blotter.operators.location import (
@@ -74,11 +74,6 @@ def kept_by_rules(df: DataFrame, excluded=EXCLUDED_RAW_CATEGORIES) -> DataFrame:
     return keep_unless(kept, F.col("category").isin(list(excluded)))
 
 
-def with_date_parts(df: DataFrame, source: str = "incident_date") -> DataFrame:
-    p = parse_incident_date(F.col(source))
-    return df.withColumns({k: p[k] for k in ("date", "year", "month", "day", "weekday", "hour")})
-
-
 def dated_incidents(raw: DataFrame) -> DataFrame:
     """Normalised lines kept by the deletion, category and date rules (year > 2000)."""
     df = with_date_parts(kept_by_rules(normalized_archive(raw)))
@@ -178,8 +173,8 @@ def audit_report(raw: DataFrame, polygons: DataFrame, directory: DataFrame) -> D
 
 def raw_quality(raw: DataFrame) -> DataFrame:
     """Per raw file: rows with a bad or wrong-year date, and rows with no location."""
-    p = parse_incident_date(F.col("incident_date"))
-    bad_year = p["date"].isNull() | (p["year"] != F.col("file_year"))
+    raw = with_date_parts(raw.select("file_year", "incident_date", "zip", "x_coordinate", "y_coordinate"))
+    bad_year = F.col("date").isNull() | (F.col("year") != F.col("file_year"))
     no_loc = (F.col("zip").isNull() | (F.col("zip") == "")) & F.col("x_coordinate").isNull() & F.col(
         "y_coordinate"
     ).isNull()
@@ -217,9 +212,8 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_incident_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar parts and fractional hour of every archive line's incident date."""
-    raw = tables.archive(spark, data_dir)
-    p = parse_incident_date(F.col("incident_date"))
-    return raw.select("record_id", *[p[k].alias(k) for k in ("date", "year", "month", "day", "weekday", "hour")])
+    raw = tables.archive(spark, data_dir).select("record_id", "incident_date")
+    return with_date_parts(raw).select("record_id", *DATE_PARTS)
 
 
 def plane_to_lnglat(spark: SparkSession, data_dir: str) -> DataFrame:
