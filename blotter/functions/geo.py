@@ -77,33 +77,41 @@ CA_ZONE_5 = LambertConic(
 )
 
 
-def plane_to_lnglat(x_feet: Column, y_feet: Column, proj: LambertConic = CA_ZONE_5) -> Column:
-    """Inverse projection of planar feet to struct<lng, lat> in degrees.
-
-    Latitude starts from the conformal-latitude series and is refined by two
-    fixed-point steps of the exact isometric-latitude relation, which brings it
-    to double precision. NULL when either input is NULL.
-    """
+def inverse_parts(x_feet: Column, y_feet: Column, proj: LambertConic = CA_ZONE_5) -> tuple[Column, Column]:
+    """(theta, chi): polar angle on the cone and conformal latitude, in radians."""
     n, af, rho0 = proj.constants()
-    e = proj.e
     x = x_feet * US_SURVEY_FOOT - proj.false_easting
     y = F.lit(rho0) - (y_feet * US_SURVEY_FOOT - proj.false_northing)
-    rho = F.sqrt(x * x + y * y) * (1.0 if n > 0 else -1.0)
-    theta = F.atan2(x, y) if n > 0 else F.atan2(-x, -y)
-    t = F.pow(rho / af, 1.0 / n)
+    sign = 1.0 if n > 0 else -1.0
+    theta = F.atan2(x * sign, y * sign)
+    t = F.pow(F.sqrt(x * x + y * y) / af, 1.0 / n)
     chi = F.lit(math.pi / 2) - 2 * F.atan(t)
-    e2, e4, e6, e8 = e**2, e**4, e**6, e**8
+    return theta, chi
+
+
+def lnglat_from_parts(theta: Column, chi: Column, proj: LambertConic = CA_ZONE_5) -> tuple[Column, Column]:
+    """Degrees from (theta, chi): latitude by the conformal-latitude series.
+
+    The four-term series (Snyder eq. 3-5) is accurate to about 1e-10 degrees
+    on this ellipsoid, far below the survey precision of the input.
+    """
+    n, _, _ = proj.constants()
+    e2 = proj.e**2
+    e4, e6, e8 = e2**2, e2**3, e2**4
     c2 = e2 / 2 + 5 * e4 / 24 + e6 / 12 + 13 * e8 / 360
     c4 = 7 * e4 / 48 + 29 * e6 / 240 + 811 * e8 / 11520
     c6 = 7 * e6 / 120 + 81 * e8 / 1120
     c8 = 4279 * e8 / 161280
     phi = chi + c2 * F.sin(2 * chi) + c4 * F.sin(4 * chi) + c6 * F.sin(6 * chi) + c8 * F.sin(8 * chi)
-    for _ in range(2):
-        es = e * F.sin(phi)
-        phi = F.lit(math.pi / 2) - 2 * F.atan(t * F.pow((1 - es) / (1 + es), e / 2))
-    lng = F.degrees(theta / n) + proj.lon0
+    return F.degrees(theta / n) + proj.lon0, F.degrees(phi)
+
+
+def plane_to_lnglat(x_feet: Column, y_feet: Column, proj: LambertConic = CA_ZONE_5) -> Column:
+    """Inverse projection of planar feet to struct<lng, lat> in degrees; NULL if an input is."""
+    theta, chi = inverse_parts(x_feet, y_feet, proj)
+    lng, lat = lnglat_from_parts(theta, chi, proj)
     ok = x_feet.isNotNull() & y_feet.isNotNull()
-    return F.struct(F.when(ok, lng).alias("lng"), F.when(ok, F.degrees(phi)).alias("lat"))
+    return F.struct(F.when(ok, lng).alias("lng"), F.when(ok, lat).alias("lat"))
 
 
 def normalize_zip(c: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.functions.geo import normalize_zip, plane_to_lnglat
+from blotter.functions.geo import inverse_parts, lnglat_from_parts, normalize_zip
 from blotter.functions.text import normalize_text
 from blotter.operators.spatial import match_points_to_shapes
 from blotter.operators.util import broadcast_if_bounded
@@ -39,9 +39,17 @@ def listed_shapes(polygons: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def with_points(df: DataFrame, x: str = "x_coordinate", y: str = "y_coordinate") -> DataFrame:
-    """Add ``lng``/``lat`` converted from planar feet (NULL unless both are present)."""
-    p = plane_to_lnglat(F.col(x), F.col(y))
-    return df.withColumns({"lng": p["lng"], "lat": p["lat"]})
+    """Add ``lng``/``lat`` converted from planar feet (NULL unless both are present).
+
+    Two projections: the cone angle and conformal latitude are columns of
+    their own, so the latitude series reuses them instead of inlining the
+    radius computation five times.
+    """
+    ok = F.col(x).isNotNull() & F.col(y).isNotNull()
+    theta, chi = inverse_parts(F.col(x), F.col(y))
+    staged = df.withColumns({"_theta": F.when(ok, theta), "_chi": F.when(ok, chi)})
+    lng, lat = lnglat_from_parts(F.col("_theta"), F.col("_chi"))
+    return staged.withColumns({"lng": lng, "lat": lat}).drop("_theta", "_chi")
 
 
 def polygon_match(points: DataFrame, polygons: DataFrame, directory: DataFrame) -> DataFrame:
