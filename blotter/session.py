@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 _RUN_IDS: dict[str, str] = {}
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "blotter") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "blotter",
+                  driver_memory: str = "16g") -> SparkSession:
     """A session configured for these jobs (UTC wall clock, AQE on, UI off)."""
     builder = (
         SparkSession.builder.master(master)
@@ -28,6 +29,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.showConsoleProgress", "false")
     )
     spark = builder.getOrCreate()
