@@ -278,3 +278,76 @@ def parse_geocode_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_fill_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and ZIPs from stored geocoder replies for lines without coordinates."""
     return geocode_fill(tables.archive(spark, data_dir), tables.geocode_responses(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names), used
+# by the tests to check the jobs above on the given tables.
+
+NON_ASCII_SQL = r"'[^\x00-\x7F]'"
+
+
+def normalized_sql(column: str) -> str:
+    """DuckDB: a text column lower-cased with non-ASCII characters deleted."""
+    return f"lower(regexp_replace({column}, {NON_ASCII_SQL}, '', 'g'))"
+
+
+def _clock_hour_sql(g: str) -> str:
+    h = f"TRY_CAST({g}.hh AS INT)"
+    hour = (
+        f"(CASE WHEN {g}.ap = 'am' AND {h} = 12 THEN 0.0 WHEN {g}.ap = 'pm' AND {h} BETWEEN 1 AND 11 "
+        f"THEN {h} + 12.0 ELSE CAST({h} AS DOUBLE) END)"
+    )
+    return f"(CASE WHEN {g}.hh = '' THEN -1.0 ELSE {hour} + TRY_CAST({g}.mi AS INT) / 60 + TRY_CAST({g}.ss AS INT) / 3600 END)"
+
+
+def date_parts_sql(source: str, column: str = "incident_date") -> str:
+    """DuckDB: rows of ``source`` plus date, year, month, day, weekday and hour parsed from ``column``."""
+    slash = r"'^(\d{1,2})/(\d{1,2})/(20\d\d)(?: (\d+):(\d+):(\d+)(?: (am|pm))?)?'"
+    dash = r"'^(\d{1,2})-([a-z]{3})-(\d+)(?: (\d+):(\d+):(\d+)(?: (am|pm))?)?'"
+    months = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
+    return f"""
+    SELECT * EXCLUDE (_d, _a, _b, _sl, _yy, _mm, _dd, _hh, _dt),
+           _dt AS date, year(_dt) AS year, month(_dt) AS month, day(_dt) AS day,
+           isodow(_dt) - 1 AS weekday, CASE WHEN _dt IS NOT NULL THEN _hh END AS hour
+    FROM (
+      SELECT *, try(make_date(_yy, _mm, _dd)) AS _dt FROM (
+        SELECT *,
+          CASE WHEN _sl THEN TRY_CAST(_a.y AS INT)
+               WHEN _b.d <> '' AND length(_b.y) = 2 THEN 2000 + TRY_CAST(_b.y AS INT) END AS _yy,
+          CASE WHEN _sl THEN TRY_CAST(_a.m AS INT) WHEN _b.d <> '' THEN list_position({months}, _b.m) END AS _mm,
+          CASE WHEN _sl THEN TRY_CAST(_a.d AS INT) WHEN _b.d <> '' THEN TRY_CAST(_b.d AS INT) END AS _dd,
+          CASE WHEN _sl THEN {_clock_hour_sql('_a')} ELSE {_clock_hour_sql('_b')} END AS _hh
+        FROM (
+          SELECT *, _a.y <> '' AS _sl FROM (
+            SELECT *,
+              regexp_extract(_d, {slash}, ['m','d','y','hh','mi','ss','ap']) AS _a,
+              regexp_extract(_d, {dash}, ['d','m','y','hh','mi','ss','ap']) AS _b
+            FROM (SELECT *, lower({column}) AS _d FROM {source})
+          )
+        )
+      )
+    )
+    """
+
+
+PARSE_INCIDENT_DATES_SQL = (
+    "SELECT record_id, date, year, month, day, weekday, hour FROM ("
+    + date_parts_sql("(SELECT record_id, incident_date FROM incident_archive)") + ")"
+)
+
+RAW_QUALITY_REPORT_SQL = f"""
+SELECT file_year, count(*) AS rows,
+       count(*) FILTER (WHERE date IS NULL OR year <> file_year) AS bad_year,
+       100.0 * count(*) FILTER (WHERE date IS NULL OR year <> file_year) / count(*) AS pct_bad_year,
+       count(*) FILTER (WHERE (zip IS NULL OR zip = '') AND x_coordinate IS NULL AND y_coordinate IS NULL)
+         AS no_location,
+       100.0 * count(*) FILTER (WHERE (zip IS NULL OR zip = '') AND x_coordinate IS NULL AND y_coordinate IS NULL)
+         / count(*) AS pct_no_location
+FROM ({date_parts_sql("incident_archive")})
+GROUP BY file_year
+"""
+
+LOAD_ZIP_LOOKUP_SQL = """
+SELECT zip, longitude AS lng, latitude AS lat, primary_city AS city FROM zip_directory WHERE state = 'CA'
+"""

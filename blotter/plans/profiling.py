@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.text import normalize_text
+from blotter.plans.cleaning import normalized_sql
 from blotter.sources import tables
 
 PROFILE_COLUMNS = ["category", "stat", "stat_desc", "reporting_district", "source_seq", "gang_related", "deleted"]
@@ -93,7 +94,7 @@ def _literal_set(values) -> object:
 
 def header_names(header) -> object:
     """Column names of a raw header line: no byte-order mark, unquoted, trimmed, lower case."""
-    text = F.regexp_replace(header, "^﻿", "")
+    text = F.regexp_replace(header, r"^\uFEFF", "")
     return F.transform(F.split(text, ","), lambda c: F.lower(F.trim(F.regexp_replace(c, '"', ""))))
 
 
@@ -112,3 +113,57 @@ def schema_drift(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR)
         extra.alias("extra"),
         missing.alias("missing"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+
+def _long_sql(columns) -> str:
+    parts = [
+        f"SELECT '{c}' AS column_name, {normalized_sql('CAST(' + c + ' AS VARCHAR)')} AS value FROM incident_archive"
+        for c in columns
+    ]
+    return " UNION ALL ".join(parts)
+
+
+TOP_VALUES_PER_COLUMN_SQL = f"""
+WITH c AS (
+  SELECT column_name, value, count(*) AS count FROM ({_long_sql(PROFILE_COLUMNS)}) WHERE value IS NOT NULL GROUP BY ALL
+)
+SELECT column_name, rank, value, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value) AS rank FROM c
+) WHERE rank <= 10
+"""
+
+DISTINCT_COUNTS_BY_YEAR_SQL = "SELECT file_year, " + ", ".join(
+    f"count(DISTINCT {normalized_sql('CAST(' + c + ' AS VARCHAR)')}) AS {c}" for c in PROFILE_COLUMNS
+) + " FROM incident_archive GROUP BY file_year"
+
+CATEGORY_DRIFT_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT file_year, {normalized_sql('category')} AS category FROM incident_archive WHERE category IS NOT NULL
+), base AS (SELECT category FROM c WHERE file_year = {BASE_YEAR}),
+files AS (SELECT DISTINCT file_year FROM incident_archive)
+SELECT f.file_year,
+  (SELECT count(*) FROM c WHERE c.file_year = f.file_year AND c.category IN (SELECT category FROM base)) AS common,
+  coalesce((SELECT list_sort(list(category)) FROM c WHERE c.file_year = f.file_year
+            AND c.category NOT IN (SELECT category FROM base)), []) AS extra,
+  coalesce((SELECT list_sort(list(category)) FROM base WHERE base.category NOT IN
+            (SELECT category FROM c WHERE c.file_year = f.file_year)), []) AS missing
+FROM files f
+"""
+
+SCHEMA_DRIFT_SQL = f"""
+WITH h AS (
+  SELECT file_year, list_distinct(list_transform(string_split(regexp_replace(header, '^\\x{{FEFF}}', ''), ','),
+         lambda x: lower(trim(replace(x, '"', ''))))) AS names
+  FROM archive_headers
+), b AS (SELECT names AS base FROM h WHERE file_year = {BASE_YEAR})
+SELECT file_year,
+  len(list_filter(names, lambda x: NOT list_contains(base, x))) = 0
+    AND len(list_filter(base, lambda x: NOT list_contains(names, x))) = 0 AS same,
+  list_sort(list_filter(names, lambda x: NOT list_contains(base, x))) AS extra,
+  list_sort(list_filter(base, lambda x: NOT list_contains(names, x))) AS missing
+FROM h, b
+"""

@@ -14,7 +14,14 @@ from blotter.functions.dates import with_date_parts
 from blotter.functions.text import short_category
 from blotter.operators import taxonomy as tx
 from blotter.operators.util import broadcast_if_bounded
-from blotter.plans.cleaning import MIN_YEAR_EXCLUSIVE, kept_by_rules, normalized_archive
+from blotter.plans.cleaning import (
+    EXCLUDED_RAW_CATEGORIES,
+    MIN_YEAR_EXCLUSIVE,
+    date_parts_sql,
+    kept_by_rules,
+    normalized_archive,
+    normalized_sql,
+)
 from blotter.plans.stages import stage
 from blotter.session import fresh_dir
 from blotter.sources import tables
@@ -91,3 +98,95 @@ def violent_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = violent_incidents(tables.archive(spark, data_dir), taxonomy)
     return rows.groupBy("date", "category").agg(F.count(F.lit(1)).alias("count"))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+
+def _contains_any_sql(column: str, words) -> str:
+    return "(" + " OR ".join(f"contains({column}, '{w}')" for w in words) + ")"
+
+
+def short_category_sql(c: str) -> str:
+    """DuckDB: the short category of a normalized long category."""
+    return (
+        f"CASE WHEN {c} = 'criminal homicide' THEN 'homicide' WHEN {c} = 'forcible rape' THEN 'rape' "
+        f"WHEN {c} = 'grand theft auto' THEN 'gta' WHEN {c} = 'larceny theft' THEN 'theft' "
+        f"WHEN {c} = 'offenses against family' THEN 'family' WHEN starts_with({c}, 'drunk driving') THEN 'dui' "
+        f"WHEN contains({c}, 'assault') THEN 'assault' ELSE nullif(regexp_extract({c}, '\\S+', 0), '') END"
+    )
+
+
+OFFENCE_TAXONOMY_SQL = f"""
+WITH r AS (
+  SELECT stat, file_year, {normalized_sql('stat_desc')} AS stat_desc, {normalized_sql('category')} AS category
+  FROM incident_archive WHERE stat IS NOT NULL
+), best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY stat ORDER BY CASE WHEN file_year = {tx.LEADING_YEAR} THEN -1
+           ELSE file_year END, stat_desc ASC NULLS LAST, category ASC NULLS LAST) AS rn FROM r
+  ) WHERE rn = 1
+)
+SELECT stat, regexp_replace(stat_desc, '^\\s+|\\s+$', '', 'g') AS description, category,
+  {short_category_sql('category')} AS short_cat,
+  CASE WHEN stat > {tx.NON_CRIMINAL_ABOVE_STAT} OR {_contains_any_sql('stat_desc', tx.NON_CRIMINAL_WORDS)}
+       THEN 0 ELSE 1 END AS criminal,
+  CASE WHEN contains(stat_desc, '{tx.MISDEMEANOR_WORD}') THEN 1 ELSE 0 END AS misdemeanor,
+  CASE WHEN stat < {tx.VIOLENT_BELOW_STAT} OR {_contains_any_sql('stat_desc', tx.VIOLENT_WORDS)} THEN 1 ELSE 0 END
+    AS violent,
+  CASE WHEN {_contains_any_sql('stat_desc', tx.WEAPON_WORDS)} THEN 1 ELSE 0 END AS weapon,
+  CASE WHEN {_contains_any_sql('stat_desc', tx.GUN_WORDS)} THEN 1 ELSE 0 END AS gun
+FROM best
+"""
+
+YEARLY_CODE_LIST_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT file_year, stat, {normalized_sql('stat_desc')} AS stat_desc, {normalized_sql('category')} AS category
+  FROM incident_archive WHERE stat IS NOT NULL AND stat_desc IS NOT NULL AND category IS NOT NULL
+)
+SELECT *, count(*) OVER (PARTITION BY file_year) AS codes_in_year FROM t
+"""
+
+TAXONOMY_LISTING_SQL = f"""
+WITH t AS ({OFFENCE_TAXONOMY_SQL})
+SELECT 'first' AS "end", row_number() OVER (ORDER BY stat) AS pos, stat, description, short_cat
+FROM (SELECT * FROM t ORDER BY stat LIMIT 10)
+UNION ALL
+SELECT 'last' AS "end", row_number() OVER (ORDER BY stat DESC) AS pos, stat, description, short_cat
+FROM (SELECT * FROM t ORDER BY stat DESC LIMIT 10)
+"""
+
+SERVING_TAXONOMY_SQL = f"""
+WITH t AS (
+  SELECT stat, regexp_replace(description, '[^A-Za-z0-9_]+', ' ', 'g') AS description, category
+  FROM ({OFFENCE_TAXONOMY_SQL})
+)
+SELECT stat, description, category,
+  CASE WHEN stat > {tx.NON_CRIMINAL_ABOVE_STAT} THEN 0 WHEN contains(description, '{tx.SERVING_FELONY_WORD}') THEN 1
+       WHEN {_contains_any_sql('description', tx.SERVING_NON_CRIMINAL_WORDS)} THEN 0 ELSE 1 END AS criminal,
+  CASE WHEN contains(description, '{tx.MISDEMEANOR_WORD}') THEN 1 ELSE 0 END AS misdemeanor,
+  CASE WHEN {_contains_any_sql('description', tx.VIOLENT_WORDS)}
+       OR stat IN ({', '.join(str(v) for v in tx.SERVING_VIOLENT_STATS)}) THEN 1 ELSE 0 END AS violent,
+  CASE WHEN {_contains_any_sql('description', tx.WEAPON_WORDS)} THEN 1 ELSE 0 END AS weapon,
+  CASE WHEN {_contains_any_sql('description', tx.GUN_WORDS)} THEN 1 ELSE 0 END AS gun
+FROM t
+"""
+
+_BLOCKED = ", ".join("'" + c + "'" for c in EXCLUDED_RAW_CATEGORIES)
+
+VIOLENT_DAILY_COUNTS_SQL = f"""
+WITH n AS (
+  SELECT record_id, stat, {normalized_sql('category')} AS category, {normalized_sql('incident_date')} AS incident_date,
+         {normalized_sql('deleted')} AS deleted
+  FROM incident_archive
+), kept AS (
+  SELECT * FROM n WHERE substring(deleted, 1, 1) = 'n' AND NOT coalesce(category IN ({_BLOCKED}), false)
+), dated AS ({date_parts_sql('kept')}),
+tax AS ({OFFENCE_TAXONOMY_SQL})
+SELECT date, {short_category_sql('category')} AS category, count(*) AS count
+FROM dated
+WHERE year > {MIN_YEAR_EXCLUSIVE}
+  AND stat IN (SELECT stat FROM tax WHERE criminal = 1 AND misdemeanor = 0 AND violent = 1)
+GROUP BY ALL
+"""

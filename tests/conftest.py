@@ -45,3 +45,51 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd tables next to the scale folders")
     return path
+
+
+TABLES = ["incident_archive", "incident_snapshot", "geocode_responses", "zip_directory", "zip_polygons",
+          "archive_headers"]
+
+
+def duck_connection(data_dir: str):
+    """A DuckDB connection with every table of ``data_dir`` registered as a view."""
+    import duckdb
+
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
+    return con
+
+
+def _norm_value(v):
+    import datetime as dt
+    import math
+
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 9)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm_value(x) for x in v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if hasattr(v, "item"):
+        return _norm_value(v.item())
+    return v
+
+
+def normalized_rows(rows) -> list[tuple]:
+    """Rows as sorted tuples with floats rounded, for order-insensitive comparison."""
+    out = [tuple(_norm_value(v) for v in r) for r in rows]
+    return sorted(out, key=repr)
+
+
+def assert_same_rows(spark_df, duck_rows, columns=None):
+    cols = columns or spark_df.columns
+    got = normalized_rows([tuple(r[c] for c in cols) for r in spark_df.collect()])
+    want = normalized_rows(duck_rows)
+    assert len(got) == len(want), f"{len(got)} rows against {len(want)}"
+    for a, b in zip(got, want):
+        assert a == b, f"{a} != {b}"
