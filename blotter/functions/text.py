@@ -9,8 +9,15 @@ NON_ASCII = r"[^\x00-\x7F]"
 
 
 def normalize_text(c: Column | str) -> Column:
-    """Delete non-ASCII characters, then lower-case (the archive loader's rule)."""
-    return F.lower(F.regexp_replace(F.col(c) if isinstance(c, str) else c, NON_ASCII, ""))
+    """Delete non-ASCII characters, then lower-case (the archive loader's rule).
+
+    Text whose character count equals its UTF-8 byte count is pure ASCII and
+    skips the regular expression, which leaves the replacement to the few
+    values that need it.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    ascii_only = F.length(col) == F.octet_length(col)
+    return F.lower(F.when(ascii_only, col).otherwise(F.regexp_replace(col, NON_ASCII, "")))
 
 
 def normalize_columns(df, columns):

@@ -8,7 +8,7 @@ points for lines without coordinates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,49 +54,67 @@ def with_points(df: DataFrame, x: str = "x_coordinate", y: str = "y_coordinate")
 
 def polygon_match(points: DataFrame, polygons: DataFrame, directory: DataFrame) -> DataFrame:
     """Rows of ``points`` (with lng/lat) inside exactly one listed shape, plus ``zip``."""
-    matched = match_points_to_shapes(points.where(F.col("lng").isNotNull() & F.col("lat").isNotNull()),
-                                     listed_shapes(polygons, directory))
+    has_point = F.col("lng").isNotNull() & F.col("lat").isNotNull()
+    matched = match_points_to_shapes(points, listed_shapes(polygons, directory), only=has_point)
     return matched.where(F.size("matched_geoids") == 1).withColumn(
         "zip", F.element_at("matched_geoids", 1)
     ).drop("matched_geoids")
 
 
-def repair_locations(rows: DataFrame, polygons: DataFrame, directory: DataFrame,
-                     raw_zip: str = "zip") -> DataFrame:
-    """Resolve zip, lng, lat and location_source; unresolvable rows are dropped.
+def centroid_lookup(directory: DataFrame) -> DataFrame:
+    """In-state ZIP centroids keyed by ``_lzip``, marked for broadcast after a size check."""
+    return broadcast_if_bounded(
+        zip_lookup(directory).select(
+            F.col("zip").alias("_lzip"), F.col("lng").alias("_clng"), F.col("lat").alias("_clat")
+        ).dropDuplicates(["_lzip"]),
+        MAX_DIRECTORY_ROWS,
+    )
 
-    ``rows`` must carry ``lng``/``lat`` (see ``with_points``) and the raw ZIP
-    text. Each resolution path only touches the rows that need it: the shape
-    test runs only for points without a ZIP.
+
+def with_repaired_location(rows: DataFrame, polygons: DataFrame, directory: DataFrame, raw_zip: str = "zip",
+                           enabled: Column | None = None) -> DataFrame:
+    """Add ``_rzip``, ``_rlng``, ``_rlat`` and ``location_source`` (NULL when unresolved).
+
+    One pass: both joins are broadcast joins whose keys are set only on the
+    rows that need them (points without a ZIP look up shapes, ZIPs without a
+    point look up centroids); every other row passes through untouched.
+    ``enabled`` limits the repair to some rows (the others get NULL).
     """
     z = normalize_zip(F.col(raw_zip))
     base = rows.withColumn("_zip", z)
+    on = F.lit(True) if enabled is None else F.coalesce(enabled, F.lit(False))
     has_point = F.col("lng").isNotNull() & F.col("lat").isNotNull()
     has_zip = F.col("_zip").isNotNull()
+    shapes = listed_shapes(polygons, directory)
+    matched = match_points_to_shapes(base, shapes, only=on & has_point & ~has_zip)
+    matched = matched.withColumn("_pzip", F.when(F.size("matched_geoids") == 1, F.element_at("matched_geoids", 1)))
+    keyed = matched.drop("matched_geoids").withColumn("_ckey", F.when(on & ~has_point & has_zip, F.col("_zip")))
+    joined = keyed.join(centroid_lookup(directory), F.col("_ckey") == F.col("_lzip"), "left")
+    source = (
+        F.when(~on, F.lit(None))
+        .when(has_point & has_zip, F.lit("given"))
+        .when(has_point & F.col("_pzip").isNotNull(), F.lit("polygon"))
+        .when(~has_point & F.col("_clng").isNotNull(), F.lit("centroid"))
+    )
+    return joined.withColumn("location_source", source).withColumns({
+        "_rzip": F.when(F.col("location_source") == "polygon", F.col("_pzip"))
+        .when(F.col("location_source").isNotNull(), F.col("_zip")),
+        "_rlng": F.when(F.col("location_source") == "centroid", F.col("_clng"))
+        .when(F.col("location_source").isNotNull(), F.col("lng")),
+        "_rlat": F.when(F.col("location_source") == "centroid", F.col("_clat"))
+        .when(F.col("location_source").isNotNull(), F.col("lat")),
+    }).drop("_zip", "_pzip", "_ckey", "_lzip", "_clng", "_clat")
 
-    given = base.where(has_point & has_zip).withColumn("location_source", F.lit("given"))
 
-    point_only = base.where(has_point & ~has_zip)
-    by_shape = polygon_match(point_only, polygons, directory).withColumn("_zip", F.col("zip")).drop("zip")
-    by_shape = by_shape.withColumn("location_source", F.lit("polygon"))
+def repair_locations(rows: DataFrame, polygons: DataFrame, directory: DataFrame,
+                     raw_zip: str = "zip") -> DataFrame:
+    """Resolve zip, lng, lat and location_source; unresolvable rows are dropped.
 
-    lookup = broadcast_if_bounded(
-        zip_lookup(directory).select(
-            F.col("zip").alias("_zip"), F.col("lng").alias("_clng"), F.col("lat").alias("_clat")
-        ).dropDuplicates(["_zip"]),
-        MAX_DIRECTORY_ROWS,
-    )
-    zip_only = (
-        base.where(~has_point & has_zip)
-        .join(lookup, "_zip", "inner")
-        .withColumns({"lng": F.col("_clng"), "lat": F.col("_clat"), "location_source": F.lit("centroid")})
-        .drop("_clng", "_clat")
-    )
-    cols = [c for c in base.columns if c not in (raw_zip,)]
-    out = given.select(*cols, "location_source").unionByName(
-        by_shape.select(*cols, "location_source")
-    ).unionByName(zip_only.select(*cols, "location_source"))
-    return out.withColumnRenamed("_zip", "zip")
+    ``rows`` must carry ``lng``/``lat`` (see ``with_points``) and the raw ZIP
+    text, which is replaced by the resolved ZIP.
+    """
+    out = with_repaired_location(rows, polygons, directory, raw_zip).where(F.col("location_source").isNotNull())
+    return out.drop(raw_zip, "lng", "lat").withColumnsRenamed({"_rzip": "zip", "_rlng": "lng", "_rlat": "lat"})
 
 
 # Geocoder reply layout: the fields used here.

@@ -97,19 +97,22 @@ def match_points_to_shapes(
     lat: str = "lat",
     cell: float = DEFAULT_CELL_DEGREES,
     max_broadcast_cells: int = 2_000_000,
+    only: Column | None = None,
 ) -> DataFrame:
     """Add ``matched_geoids``: the shapes strictly containing each point.
 
-    Rows whose point is NULL, or lies in no covered cell, get an empty array.
-    The per-cell candidate table is broadcast only after its size is checked;
-    beyond the bound it is joined by a shuffle on the cell key instead.
+    Rows whose point is NULL, or lies in no covered cell, get an empty array;
+    with ``only``, rows where it is not true are not tested (their cell key is
+    NULL, so they pass the join untouched). The per-cell candidate table is
+    broadcast only after its size is checked; beyond the bound it is joined by
+    a shuffle on the cell key instead.
     """
     cells = broadcast_if_bounded(shape_cells(shapes, cell), max_broadcast_cells)
     px, py = F.col(lng), F.col(lat)
-    keyed = points.withColumns({
-        "_cx": F.floor(px / cell),
-        "_cy": F.floor(py / cell),
-    })
+    cx, cy = F.floor(px / cell), F.floor(py / cell)
+    if only is not None:
+        cx, cy = F.when(only, cx), F.when(only, cy)
+    keyed = points.withColumns({"_cx": cx, "_cy": cy})
     joined = keyed.join(
         cells.withColumnsRenamed({"cx": "_cx", "cy": "_cy"}),
         on=["_cx", "_cy"],

@@ -21,6 +21,7 @@ from blotter.operators.location import (
     parse_geocode_replies as _parse_geocode_replies,
     polygon_match,
     repair_locations as _repair_locations,
+    with_repaired_location as _with_repaired_location,
     with_points,
     zip_lookup,
 )
@@ -109,65 +110,57 @@ def clean_incidents(raw: DataFrame, polygons: DataFrame, directory: DataFrame) -
 
 
 def audit_report(raw: DataFrame, polygons: DataFrame, directory: DataFrame) -> DataFrame:
-    """Loss at each cleaning stage per file year.
+    """Loss at each cleaning stage per file year, in one pass over the archive.
 
-    Stage membership is computed as flag columns and counted in one grouped
-    aggregate; only the repaired rows need a second, equally small aggregate.
+    Stage membership is a set of flag columns; the location repair runs in
+    the same pass, enabled only on rows that reach its stage, and a single
+    grouped aggregate counts everything. ``rows`` counts every line of the file.
     """
-    norm = normalized_archive(raw)
-    file_points = norm.groupBy("file_year").agg(
-        F.count_if(F.col("x_coordinate").isNotNull() & F.col("y_coordinate").isNotNull()).alias("_with_points")
-    )
-    p0 = with_points(with_date_parts(kept_by_rules(norm)))
+    cols = ["file_year", "record_id", "category", "incident_date", "deleted", "zip", "x_coordinate", "y_coordinate"]
+    norm = normalized_archive(raw.select(*cols))
+    kept = (parse_flag(F.col("deleted")) == 0) & ~F.coalesce(F.col("category").isin(EXCLUDED_RAW_CATEGORIES), F.lit(False))
+    df = with_points(with_date_parts(norm.withColumn("_p0", kept)))
     zip_ok = normalize_zip(F.col("zip")).isNotNull()
-    in_p1 = F.col("date").isNotNull()
-    in_p2 = in_p1 & (F.col("year") > MIN_YEAR_EXCLUSIVE)
     unlocatable = ~zip_ok & ~F.coalesce(F.col("lat") > 0, F.lit(False))
-    in_p3 = in_p2 & ~unlocatable
-    flags = p0.select(
-        "file_year", "record_id", "x_coordinate", "y_coordinate", "zip", "lng", "lat", "year", "hour",
-        in_p1.alias("p1"), in_p2.alias("p2"), in_p3.alias("p3"), unlocatable.alias("unlocatable"),
-        zip_ok.alias("zip_ok"), F.when(in_p1, short_category(F.col("category"))).alias("short"),
-    )
-    counts = flags.groupBy("file_year").agg(
+    df = df.withColumns({
+        "_p1": F.col("_p0") & F.col("date").isNotNull(),
+        "_unloc": unlocatable,
+        "_zip_ok": zip_ok,
+    }).withColumn("_p2", F.col("_p1") & (F.col("year") > MIN_YEAR_EXCLUSIVE))
+    df = df.withColumn("_p3", F.col("_p2") & ~F.col("_unloc"))
+    df = _with_repaired_location(df, polygons, directory, enabled=F.col("_p3"))
+    p1, p2, p3 = F.col("_p1"), F.col("_p2"), F.col("_p3")
+    hour = F.col("hour")
+    counts = df.groupBy("file_year").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(~F.col("p1")).alias("unparsed"),
-        F.count_distinct("short").alias("categories"),
-        F.count_if(F.col("p1")).alias("_p1"),
-        F.count_if(F.col("p1") & (F.col("year") <= MIN_YEAR_EXCLUSIVE)).alias("_old"),
-        F.count_if(F.col("p1") & F.col("unlocatable")).alias("_unloc"),
-        F.count_if(F.col("p1") & ~F.col("zip_ok")).alias("_nozip"),
-        F.count_if(F.col("p2")).alias("_p2"),
-        F.count_if(F.col("p2") & (F.col("hour") == -1)).alias("_unknown"),
-        F.count_if(F.col("p2") & (F.col("hour") == 0)).alias("_midnight"),
-        F.count_if(F.col("p2") & (F.col("hour") == 12)).alias("_noon"),
-        F.count_if(F.col("p3")).alias("_p3"),
-    )
-    resolved = (
-        _repair_locations(flags.where("p3").select("file_year", "record_id", "zip", "lng", "lat"), polygons, directory)
-        .groupBy("file_year")
-        .agg(F.count(F.lit(1)).alias("_resolved"))
+        F.count_if(F.col("x_coordinate").isNotNull() & F.col("y_coordinate").isNotNull()).alias("_with_points"),
+        F.count_if(F.col("_p0") & F.col("date").isNull()).alias("unparsed"),
+        F.count_distinct(F.when(p1, short_category(F.col("category")))).alias("categories"),
+        F.count_if(p1).alias("_n1"),
+        F.count_if(p1 & (F.col("year") <= MIN_YEAR_EXCLUSIVE)).alias("_old"),
+        F.count_if(p1 & F.col("_unloc")).alias("_unloc"),
+        F.count_if(p1 & ~F.col("_zip_ok")).alias("_nozip"),
+        F.count_if(p2).alias("_n2"),
+        F.count_if(p2 & (hour == -1)).alias("_unknown"),
+        F.count_if(p2 & (hour == 0)).alias("_midnight"),
+        F.count_if(p2 & (hour == 12)).alias("_noon"),
+        F.count_if(p3).alias("_n3"),
+        F.count_if(p3 & F.col("location_source").isNull()).alias("_unresolved"),
     )
 
     def pct(num, den):
         return F.when(F.col(den) > 0, 100.0 * F.col(num) / F.col(den))
 
     has_points = F.col("_with_points") > 0
-    out = counts.join(file_points, "file_year", "left").join(resolved, "file_year", "left").fillna(0, ["_resolved"])
-    return out.select(
-        "file_year",
-        "rows",
-        "unparsed",
-        "categories",
-        pct("_old", "_p1").alias("pct_old_year"),
-        F.when(has_points, pct("_unloc", "_p1")).alias("pct_unlocatable"),
-        pct("_nozip", "_p1").alias("pct_no_zip"),
-        pct("_unknown", "_p2").alias("pct_unknown_hour"),
-        pct("_midnight", "_p2").alias("pct_midnight"),
-        pct("_noon", "_p2").alias("pct_noon"),
-        F.when(has_points & (F.col("_p3") > 0), 100.0 * (F.col("_p3") - F.col("_resolved")) / F.col("_p3")).alias(
-            "pct_unresolved"
-        ),
+    return counts.select(
+        "file_year", "rows", "unparsed", "categories",
+        pct("_old", "_n1").alias("pct_old_year"),
+        F.when(has_points, pct("_unloc", "_n1")).alias("pct_unlocatable"),
+        pct("_nozip", "_n1").alias("pct_no_zip"),
+        pct("_unknown", "_n2").alias("pct_unknown_hour"),
+        pct("_midnight", "_n2").alias("pct_midnight"),
+        pct("_noon", "_n2").alias("pct_noon"),
+        F.when(has_points, pct("_unresolved", "_n3")).alias("pct_unresolved"),
     )
 
 

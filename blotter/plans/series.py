@@ -359,3 +359,27 @@ def auto_difference(spark: SparkSession, data_dir: str, min_abs_r: float = 0.25,
                              "lags": [np.array(lags, dtype="int32")] * len(z)})
 
     return ts.groupBy("series").applyInPandas(run, "series string, date date, t int, value double, lags array<int>")
+
+
+# ---------------------------------------------------------------------------
+# Forecasts.
+
+
+def arima_walk_forward_table(ts: DataFrame, holdout: int = HOLDOUT_DAYS) -> DataFrame:
+    """One-day ARIMA(0,1,1)-with-drift forecasts of each holdout day, refitted on all earlier days."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("t")
+        y = pdf["y"].to_numpy(float)
+        n = len(y)
+        origins = np.arange(max(n - holdout, 0), n)
+        fc = kernels.arima011_walk_forward(y, origins) if n else np.array([])
+        return pd.DataFrame({"series": pdf["series"].iloc[0], "date": pdf["date"].to_numpy()[origins],
+                             "y": y[origins], "forecast": fc})
+
+    out = ts.groupBy("series").applyInPandas(run, "series string, date date, y double, forecast double")
+    return out.withColumn("forecast", F.when(~F.isnan("forecast"), F.col("forecast")))
+
+
+def arima_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward one-day ARIMA(0,1,1) forecasts over the last 365 days of every series."""
+    return arima_walk_forward_table(series_table(spark, data_dir))

@@ -109,12 +109,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than there are cores.
+
+    Parsing the archive's text is CPU-heavy. A large input already arrives
+    in many splits and is returned unchanged (no shuffle); a small file with
+    a single row group would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "incident_archive")
+    return spread(read_table(spark, data_dir, "incident_archive"))
 
 
 def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "incident_snapshot")
+    return spread(read_table(spark, data_dir, "incident_snapshot"))
 
 
 def zip_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,3 +113,19 @@ def test_adf_rejects_noise_and_not_random_walks():
 def test_adf_critical_values_large_sample():
     c1, c5, c10 = kernels.adf_critical(10 ** 9)
     assert (round(c1, 3), round(c5, 3), round(c10, 3)) == (-3.430, -2.862, -2.567)
+
+
+def test_arima_walk_forward_recovers_a_simulated_process(spark):
+    rng = np.random.default_rng(4)
+    e = rng.normal(size=1501)
+    z = 0.05 + e[1:] - 0.5 * e[:-1]
+    y = np.concatenate([[20.0], 20 + np.cumsum(z)])
+    from blotter.plans.series import arima_walk_forward_table
+
+    out = arima_walk_forward_table(_series(spark, y), holdout=50).orderBy("date").collect()
+    assert len(out) == 50
+    resid = np.array([r["y"] - r["forecast"] for r in out])
+    # One-step errors of the true model are its innovations, variance 1.
+    assert 0.6 < float(np.mean(resid ** 2)) < 1.5
+    naive = np.array([r["y"] for r in out])[1:] - np.array([r["y"] for r in out])[:-1]
+    assert float(np.mean(resid[1:] ** 2)) < float(np.mean(naive ** 2))
