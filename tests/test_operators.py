@@ -170,3 +170,15 @@ def test_merge_newest_non_empty_value_per_column(spark):
     r = merge_versions(df).first()
     assert (r["date"], r["category"], r["stat"], r["city"], r["zip"], r["lat"], r["gang"]) == (
         dt.datetime(2011, 1, 1), "burglary", 2, "B", "90001", 35.0, 1)
+
+
+def test_extra_trees_rank_the_deciding_predictor_first():
+    from blotter.operators.extra_trees import tree_importances
+
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(2000, 4))
+    y = np.digitize(x[:, 3], [-0.5, 0.5])
+    imps = np.array([tree_importances(x, y, 3, np.random.default_rng(i)) for i in range(5)])
+    assert np.all(imps >= 0)
+    assert np.allclose(imps.sum(axis=1), 1.0)
+    assert int(np.argmax(imps.mean(axis=0))) == 3
