@@ -235,3 +235,21 @@ def label_codes(df: DataFrame, columns: list[str]) -> DataFrame:
 def label_encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer codes of category and city values in sorted order."""
     return label_codes(feature_table(spark, data_dir), ["category", "city"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the feature table over the clean incident table and
+# the analysis taxonomy, registered as views ``clean_incidents`` and
+# ``offence_taxonomy``.
+
+MODEL_FEATURES_SQL = f"""
+SELECT c.record_id, c.stat, c.category, c.date, c.year, c.month, c.day, c.weekday, c.hour, c.city,
+  TRY_CAST(c.zip AS INT) AS zip, c.lng, c.lat, c.gang, t.violent,
+  CASE WHEN contains(t.description, 'weapon') THEN 1 ELSE 0 END AS weapon,
+  CASE WHEN contains(t.description, 'gun') OR contains(t.description, 'shooting') THEN 1 ELSE 0 END AS gun,
+  CASE WHEN contains(t.description, 'knife') THEN 1 ELSE 0 END AS knife
+FROM clean_incidents c JOIN offence_taxonomy t ON c.stat = t.stat
+WHERE c.file_year BETWEEN {FEATURE_YEARS[0]} AND {FEATURE_YEARS[1]} AND c.year = c.file_year AND c.hour >= 0
+  AND TRY_CAST(c.zip AS INT) > {MIN_MODEL_ZIP_EXCLUSIVE} AND t.criminal = 1 AND t.misdemeanor = 0
+  AND NOT coalesce(c.category IN ({", ".join("'" + c + "'" for c in EXCLUDED_MODEL_CATEGORIES)}), false)
+"""

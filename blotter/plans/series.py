@@ -383,3 +383,26 @@ def arima_walk_forward_table(ts: DataFrame, holdout: int = HOLDOUT_DAYS) -> Data
 def arima_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward one-day ARIMA(0,1,1) forecasts over the last 365 days of every series."""
     return arima_walk_forward_table(series_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the daily series over the feature table, registered
+# as the view ``model_features``.
+
+DAILY_SERIES_SQL = f"""
+WITH r AS (
+  SELECT date, category FROM model_features WHERE date BETWEEN DATE '{SERIES_START}' AND DATE '{SERIES_END}'
+), c AS (
+  SELECT series, date, count(*) AS n FROM (
+    SELECT date, category AS series FROM r WHERE category IS NOT NULL
+    UNION ALL SELECT date, '{ALL_SERIES}' FROM r
+  ) GROUP BY ALL
+), k AS (SELECT DISTINCT series FROM c UNION SELECT '{ALL_SERIES}'),
+cal AS (
+  SELECT series, CAST(d AS DATE) AS date FROM k,
+    range(TIMESTAMP '{SERIES_START}', TIMESTAMP '{SERIES_END}' + INTERVAL 1 DAY, INTERVAL 1 DAY) AS g(d)
+)
+SELECT cal.series, cal.date, CAST(datediff('day', DATE '{SERIES_START}', cal.date) AS INT) AS t,
+  CAST(coalesce(c.n, 0) AS DOUBLE) AS y
+FROM cal LEFT JOIN c ON cal.series = c.series AND cal.date = c.date
+"""
