@@ -253,3 +253,74 @@ WHERE c.file_year BETWEEN {FEATURE_YEARS[0]} AND {FEATURE_YEARS[1]} AND c.year =
   AND TRY_CAST(c.zip AS INT) > {MIN_MODEL_ZIP_EXCLUSIVE} AND t.criminal = 1 AND t.misdemeanor = 0
   AND NOT coalesce(c.category IN ({", ".join("'" + c + "'" for c in EXCLUDED_MODEL_CATEGORIES)}), false)
 """
+
+VALUE_FREQUENCY_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS count,
+        count(*) / sum(count(*)) OVER () AS share
+        FROM model_features WHERE {c} IS NOT NULL GROUP BY {c}"""
+    for c in FREQUENCY_COLUMNS
+)
+
+DESCRIBE_NUMERIC_FEATURES_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean,
+        CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std, CAST(min({c}) AS DOUBLE) AS min,
+        quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75,
+        CAST(max({c}) AS DOUBLE) AS max
+        FROM model_features"""
+    for c in DESCRIBE_COLUMNS
+)
+
+WEEKDAY_HOUR_HEATMAP_SQL = """
+WITH r AS (SELECT hour, weekday FROM model_features WHERE hour IS NOT NULL AND weekday IS NOT NULL),
+b AS (SELECT min(hour) h0, max(hour) h1, min(weekday) w0, max(weekday) w1 FROM r),
+c AS (
+  SELECT CASE WHEN h1 = h0 THEN 1 ELSE least(CAST(floor((hour - h0) / (h1 - h0) * 25) AS INT) + 1, 25) END AS hour_bin,
+         CASE WHEN w1 = w0 THEN 1 ELSE least(CAST(floor((weekday - w0) / (w1 - w0) * 7) AS INT) + 1, 7) END
+           AS weekday_bin,
+         count(*) AS count
+  FROM r, b GROUP BY ALL
+)
+SELECT hour_bin, weekday_bin, count, CAST(ceil(3 * count / max(count) OVER ()) AS INT) AS level FROM c
+"""
+
+DAILY_COUNTS_BY_CATEGORY_SQL = """
+SELECT date, category, count(*) AS count, count(*) FILTER (WHERE gun = 1) AS gun,
+  count(*) FILTER (WHERE knife = 1) AS knife, count(*) FILTER (WHERE weapon = 1) AS weapon
+FROM model_features GROUP BY date, category
+"""
+
+LABEL_ENCODE_CATEGORIES_SQL = """
+SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INT) AS code
+FROM (
+  SELECT DISTINCT 'category' AS column_name, category AS value FROM model_features WHERE category IS NOT NULL
+  UNION SELECT DISTINCT 'city', city FROM model_features WHERE city IS NOT NULL
+)
+"""
+
+SAMPLE_EXACT_ROWS_SQL = """
+SELECT * FROM model_features ORDER BY md5('42:' || CAST(record_id AS VARCHAR)) LIMIT 3000
+"""
+
+SAMPLE_PER_CATEGORY_SQL = """
+SELECT * EXCLUDE (_r) FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY md5('42:' || CAST(record_id AS VARCHAR))) AS _r
+  FROM model_features WHERE category IS NOT NULL
+) WHERE _r <= 1000
+"""
+
+BALANCE_BINARY_LABEL_SQL = """
+WITH p AS (SELECT count(*) AS n FROM model_features WHERE violent = 1)
+SELECT record_id, violent FROM model_features WHERE violent = 1
+UNION ALL
+SELECT record_id, violent FROM (
+  SELECT record_id, violent, row_number() OVER (ORDER BY md5('42:' || CAST(record_id AS VARCHAR))) AS _r
+  FROM model_features WHERE violent IS NOT NULL AND violent <> 1
+), p WHERE _r <= p.n
+"""
+
+SPLIT_TRAIN_TEST_SQL = """
+WITH n AS (SELECT count(*) AS n FROM model_features)
+SELECT record_id, CASE WHEN _r <= ceil(n.n * 0.3) THEN 'test' ELSE 'train' END AS split FROM (
+  SELECT record_id, row_number() OVER (ORDER BY md5('42:' || CAST(record_id AS VARCHAR))) AS _r FROM model_features
+), n
+"""

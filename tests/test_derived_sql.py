@@ -26,7 +26,7 @@ def duck(spark, request):
         "model_features": features.feature_table(spark, data_dir),
         "zip_directory": cleaning.tables.zip_directory(spark, data_dir),
     }.items():
-        con.register(name + "_frame", df.toPandas())
+        con.register(name + "_frame", df.toArrow())
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM {name}_frame")
     return con, data_dir
 
@@ -50,3 +50,22 @@ def test_daily_series(spark, duck):
 def test_serving_facts(spark, duck):
     con, data_dir = duck
     _check(con, serving.SERVING_FACTS_SQL, serving.serving_facts(spark, data_dir))
+
+
+FEATURE_CASES = [
+    (features.value_frequency, features.VALUE_FREQUENCY_SQL),
+    (features.describe_numeric_features, features.DESCRIBE_NUMERIC_FEATURES_SQL),
+    (features.weekday_hour_heatmap, features.WEEKDAY_HOUR_HEATMAP_SQL),
+    (features.daily_counts_by_category, features.DAILY_COUNTS_BY_CATEGORY_SQL),
+    (features.label_encode_categories, features.LABEL_ENCODE_CATEGORIES_SQL),
+    (features.sample_exact_rows, features.SAMPLE_EXACT_ROWS_SQL),
+    (features.sample_per_category, features.SAMPLE_PER_CATEGORY_SQL),
+    (features.balance_binary_label, features.BALANCE_BINARY_LABEL_SQL),
+    (features.split_train_test, features.SPLIT_TRAIN_TEST_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FEATURE_CASES, ids=[c[0].__name__ for c in FEATURE_CASES])
+def test_feature_jobs(spark, duck, job, sql):
+    con, data_dir = duck
+    _check(con, sql, job(spark, data_dir))
