@@ -406,3 +406,74 @@ SELECT cal.series, cal.date, CAST(datediff('day', DATE '{SERIES_START}', cal.dat
   CAST(coalesce(c.n, 0) AS DOUBLE) AS y
 FROM cal LEFT JOIN c ON cal.series = c.series AND cal.date = c.date
 """
+
+# The statements below read the daily series as the view ``daily_series``.
+
+SPLIT_HOLDOUT_SQL = f"""
+SELECT *, t > max(t) OVER (PARTITION BY series) - {HOLDOUT_DAYS} AS is_test FROM daily_series
+"""
+
+MOVING_AVERAGE_SQL = """
+SELECT *, CASE WHEN count(y) OVER w = 7 THEN avg(y) OVER w END AS ma FROM daily_series
+WINDOW w AS (PARTITION BY series ORDER BY t ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+MOVING_AVERAGE_FORECAST_MSE_SQL = f"""
+WITH m AS (
+  SELECT series, t, y, max(t) OVER (PARTITION BY series) AS last_t,
+    CASE WHEN count(y) OVER wi = 7 THEN avg(y) OVER wi END AS inc,
+    CASE WHEN count(y) OVER wp = 7 THEN avg(y) OVER wp END AS pri
+  FROM daily_series
+  WINDOW wi AS (PARTITION BY series ORDER BY t ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+         wp AS (PARTITION BY series ORDER BY t ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+)
+SELECT series, count(*) AS n, avg((y - inc) * (y - inc)) AS mse_including, avg((y - pri) * (y - pri)) AS mse_prior
+FROM m WHERE t > last_t - {HOLDOUT_DAYS} AND inc IS NOT NULL AND pri IS NOT NULL GROUP BY series
+"""
+
+SEASONAL_DIFFERENCE_SQL = """
+WITH z AS (SELECT series, date, t, y - lag(y, 1) OVER (PARTITION BY series ORDER BY t) AS z1 FROM daily_series)
+SELECT series, date, t, value FROM (
+  SELECT series, date, t, z1 - lag(z1, 7) OVER (PARTITION BY series ORDER BY t) AS value FROM z WHERE z1 IS NOT NULL
+) WHERE value IS NOT NULL
+"""
+
+LAG_CORRELATION_SQL = f"""
+WITH n AS (SELECT series, count(*) AS n FROM daily_series GROUP BY series),
+k AS (SELECT CAST(range AS INT) AS lag FROM range(1, {MAX_LAG_SCAN + 1})),
+q AS (
+  SELECT a.series, k.lag, a.y AS ya, a.t - k.lag AS tb
+  FROM daily_series a JOIN n ON a.series = n.series CROSS JOIN k
+  WHERE a.t >= k.lag AND a.t < n.n - k.lag
+),
+p AS (SELECT q.series, q.lag, q.ya, b.y AS yb FROM q JOIN daily_series b ON b.series = q.series AND b.t = q.tb),
+r AS (
+  SELECT series, lag, CASE WHEN count(*) >= 2 AND stddev_pop(ya) > 0 AND stddev_pop(yb) > 0
+    THEN covar_pop(ya, yb) / (stddev_pop(ya) * stddev_pop(yb)) END AS r
+  FROM p GROUP BY series, lag
+)
+SELECT n.series, k.lag, r.r FROM n CROSS JOIN k LEFT JOIN r ON r.series = n.series AND r.lag = k.lag
+"""
+
+AUTOCORRELATION_SQL = f"""
+WITH m AS (SELECT series, avg(y) AS mu, count(*) AS n, sum((y - avg_y) * (y - avg_y)) AS ss FROM (
+  SELECT series, y, avg(y) OVER (PARTITION BY series) AS avg_y FROM daily_series) GROUP BY series),
+k AS (SELECT CAST(range AS INT) AS lag FROM range(0, {ACF_LAGS + 1})),
+q AS (
+  SELECT x.series, k.lag, x.y - m.mu AS da, x.t - k.lag AS tb, m.mu, m.ss
+  FROM daily_series x JOIN m ON x.series = m.series CROSS JOIN k WHERE m.ss > 0 AND x.t >= k.lag
+),
+a AS (
+  SELECT q.series, q.lag, sum(q.da * (y2.y - q.mu)) / any_value(q.ss) AS acf
+  FROM q JOIN daily_series y2 ON y2.series = q.series AND y2.t = q.tb GROUP BY q.series, q.lag
+),
+b AS (
+  SELECT a.*, m.n, coalesce(sum(acf * acf) OVER (PARTITION BY a.series ORDER BY lag
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) - CASE WHEN lag > 0 THEN 1 ELSE 0 END AS s2
+  FROM a JOIN m ON a.series = m.series
+)
+SELECT m.series, k.lag, b.acf,
+  CASE WHEN b.lag = 0 THEN 1.0 ELSE b.acf - {BARTLETT_Z_50} * sqrt((1 + 2 * b.s2) / b.n) END AS lower,
+  CASE WHEN b.lag = 0 THEN 1.0 ELSE b.acf + {BARTLETT_Z_50} * sqrt((1 + 2 * b.s2) / b.n) END AS upper
+FROM m CROSS JOIN k LEFT JOIN b ON b.series = m.series AND b.lag = k.lag
+"""

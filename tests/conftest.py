@@ -61,29 +61,39 @@ def duck_connection(data_dir: str):
     return con
 
 
-def _norm_value(v):
+def _norm_value(v, digits=None):
     import datetime as dt
     import math
 
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return round(v, digits) if digits is not None else v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm_value(x) for x in v)
+        return tuple(_norm_value(x, digits) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
     if hasattr(v, "item"):
-        return _norm_value(v.item())
+        return _norm_value(v.item(), digits)
     return v
 
 
 def normalized_rows(rows) -> list[tuple]:
-    """Rows as sorted tuples with floats rounded, for order-insensitive comparison."""
+    """Rows as tuples sorted on a rounded key, for order-insensitive comparison."""
     out = [tuple(_norm_value(v) for v in r) for r in rows]
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda r: repr(tuple(_norm_value(v, 6) for v in r)))
+
+
+def _same(a, b) -> bool:
+    import math
+
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, duck_rows, columns=None):
@@ -92,4 +102,4 @@ def assert_same_rows(spark_df, duck_rows, columns=None):
     want = normalized_rows(duck_rows)
     assert len(got) == len(want), f"{len(got)} rows against {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"{a} != {b}"
+        assert _same(a, b), f"{a} != {b}"

@@ -69,3 +69,21 @@ FEATURE_CASES = [
 def test_feature_jobs(spark, duck, job, sql):
     con, data_dir = duck
     _check(con, sql, job(spark, data_dir))
+
+
+SERIES_CASES = [
+    (series.split_holdout, series.SPLIT_HOLDOUT_SQL),
+    (series.moving_average, series.MOVING_AVERAGE_SQL),
+    (series.moving_average_forecast_mse, series.MOVING_AVERAGE_FORECAST_MSE_SQL),
+    (series.seasonal_difference, series.SEASONAL_DIFFERENCE_SQL),
+    (series.lag_correlation, series.LAG_CORRELATION_SQL),
+    (series.autocorrelation, series.AUTOCORRELATION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SERIES_CASES, ids=[c[0].__name__ for c in SERIES_CASES])
+def test_series_jobs(spark, duck, job, sql):
+    con, data_dir = duck
+    con.register("daily_series_frame", series.series_table(spark, data_dir).toArrow())
+    con.execute("CREATE OR REPLACE VIEW daily_series AS SELECT * FROM daily_series_frame")
+    _check(con, sql, job(spark, data_dir))
