@@ -9,12 +9,11 @@ trailing text ignored:
 either optionally followed by `` h:m:s`` and then `` am``/`` pm``. A missing or
 incomplete time gives the hour sentinel -1. Impossible dates give NULL.
 
-The parser is a DataFrame transform in three narrow projections: one regular
-expression pass rewrites the text into ``|``-separated fields, the fields are
-cast, and the calendar parts are derived from the resulting date. Keeping the
-stages apart stops the optimizer from inlining the regular expression into
-every output column, so each row is matched once and every stage stays inside
-whole-stage code generation.
+The parser is a DataFrame transform: one regular expression pass rewrites the
+text into ``|``-separated fields, a one-row generator turns the fields into a
+date and an hour, and the calendar parts are derived from that date. Keeping
+the stages apart stops the optimizer from inlining the regular expression
+into every output column or pushed-down predicate, so each row is matched once.
 """
 
 from __future__ import annotations
@@ -61,33 +60,35 @@ def with_date_parts(df: DataFrame, source: str = "incident_date", names: dict[st
 
     Every added column is NULL when the text matches no layout or names an
     impossible day. ``names`` renames the added columns.
+
+    The parsed date and hour come out of a one-row generator: a later filter
+    on them (say ``year > 2000``) then stays above it instead of being pushed
+    below with the whole parse copied into the predicate, so each row is
+    parsed exactly once.
     """
     names = {k: k for k in DATE_PARTS} | (names or {})
     g = [F.get(F.col("_dp"), i) for i in range(10)]
     slash = g[0] != ""
     months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
     dash_month = F.array_position(months, g[4]).cast("int")
-    staged = df.withColumn("_dp", _fields(F.lower(F.col(source)), DATE_PATTERN, _FIELDS))
-    staged = staged.withColumns({
-        "_dy": F.when(slash, _int(g[2])).otherwise(F.when(F.length(g[5]) == 2, _int(g[5]) + 2000)),
-        "_dm": F.when(slash, _int(g[0])).otherwise(F.when(dash_month > 0, dash_month)),
-        "_dd": F.when(slash, _int(g[1])).otherwise(_int(g[3])),
-        "_dh": F.when(g[6] == "", F.lit(UNKNOWN_HOUR)).otherwise(_clock_hour(g[6], g[7], g[8], g[9])),
-    }).drop("_dp")
+    year = F.when(slash, _int(g[2])).otherwise(F.when(F.length(g[5]) == 2, _int(g[5]) + 2000))
+    month = F.when(slash, _int(g[0])).otherwise(F.when(dash_month > 0, dash_month))
+    day = F.when(slash, _int(g[1])).otherwise(_int(g[3]))
+    hour = F.when(g[6] == "", F.lit(UNKNOWN_HOUR)).otherwise(_clock_hour(g[6], g[7], g[8], g[9]))
     zero = F.lit(0)
-    staged = staged.withColumn(
-        "_dt", F.try_make_timestamp_ntz(F.col("_dy"), F.col("_dm"), F.col("_dd"), zero, zero, zero).cast("date")
-    )
-    ok = F.col("_dt").isNotNull()
-    date = F.col("_dt")
+    date = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
+    staged = df.withColumn("_dp", _fields(F.lower(F.col(source)), DATE_PATTERN, _FIELDS))
+    parsed = F.inline(F.array(F.struct(date.alias("_dt"), hour.alias("_dh"))))
+    staged = staged.select("*", parsed).drop("_dp")
+    dt = F.col("_dt")
     return staged.withColumns({
-        names["date"]: date,
-        names["year"]: F.year(date),
-        names["month"]: F.month(date),
-        names["day"]: F.dayofmonth(date),
-        names["weekday"]: F.weekday(date),
-        names["hour"]: F.when(ok, F.col("_dh")).cast("double"),
-    }).drop("_dy", "_dm", "_dd", "_dh", "_dt")
+        names["date"]: dt,
+        names["year"]: F.year(dt),
+        names["month"]: F.month(dt),
+        names["day"]: F.dayofmonth(dt),
+        names["weekday"]: F.weekday(dt),
+        names["hour"]: F.when(dt.isNotNull(), F.col("_dh")).cast("double"),
+    }).drop("_dt", "_dh")
 
 
 def compose_timestamp(date: Column, hour: Column) -> Column:
