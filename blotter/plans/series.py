@@ -477,3 +477,15 @@ SELECT m.series, k.lag, b.acf,
   CASE WHEN b.lag = 0 THEN 1.0 ELSE b.acf + {BARTLETT_Z_50} * sqrt((1 + 2 * b.s2) / b.n) END AS upper
 FROM m CROSS JOIN k LEFT JOIN b ON b.series = m.series AND b.lag = k.lag
 """
+
+
+def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the ARIMA order with the lowest AIC among p < 8, d < 2, q < 8 (failed fits skipped)."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        y = pdf.sort_values("t")["y"].to_numpy(float)
+        res = kernels.arima_order_search(y)
+        return pd.DataFrame([{"series": pdf["series"].iloc[0], **res}])
+
+    return series_table(spark, data_dir).groupBy("series").applyInPandas(
+        run, "series string, p int, d int, q int, aic double, orders_fitted int"
+    )

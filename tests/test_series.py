@@ -129,3 +129,14 @@ def test_arima_walk_forward_recovers_a_simulated_process(spark):
     assert 0.6 < float(np.mean(resid ** 2)) < 1.5
     naive = np.array([r["y"] for r in out])[1:] - np.array([r["y"] for r in out])[:-1]
     assert float(np.mean(resid[1:] ** 2)) < float(np.mean(naive ** 2))
+
+
+def test_order_search_finds_a_simulated_order():
+    rng = np.random.default_rng(8)
+    e = rng.normal(size=3001)
+    z = np.zeros(3000)
+    for t in range(2, 3000):
+        z[t] = 0.6 * z[t - 1] - 0.3 * z[t - 2] + e[t]
+    res = kernels.arima_order_search(z, lim=(4, 2, 3))
+    assert (res["p"], res["d"]) == (2, 0)
+    assert res["orders_fitted"] == 24
