@@ -19,36 +19,61 @@ def to_long(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), nam
     return casted.unpivot(list(keys), list(columns), name, value)
 
 
+QUANTILE_BUCKETS = 4096
+
+
 def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float], value: str = "value",
-                    prefix: str = "q") -> DataFrame:
+                    prefix: str = "q", buckets: int = QUANTILE_BUCKETS) -> DataFrame:
     """Linearly interpolated quantiles per group, as numpy's default method.
 
     The value at probability p is read at position (count - 1) * p of the
-    sorted non-NULL values. Rows are first reduced to (value, multiplicity),
-    a partial aggregate that collapses repeated values before any shuffle;
-    running counts over the distinct values then locate the two neighbours
-    of every position without materialising row ranks.
+    sorted non-NULL values. No group is ever sorted whole:
+
+    1. rows reduce to (value, multiplicity), a partial aggregate that
+       collapses repeated values before any shuffle;
+    2. distinct values fall into equal-width buckets of their group's range
+       and the bucket totals (a small table) give every bucket's first rank;
+    3. only the buckets holding a wanted position are ranked, each by a
+       window over its own distinct values.
+
     Output: ``keys``, ``n`` and one column per probability named
     ``<prefix><100 * p>``.
     """
     keys = list(keys)
+    if not keys:
+        out = exact_quantiles(long.withColumn("_all", F.lit(0)), ["_all"], probs, value, prefix, buckets)
+        return out.drop("_all")
     vc = long.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_m"))
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    wk = Window.partitionBy(*keys)
-    ranked = vc.withColumns({"_hi": F.sum("_m").over(w), "_n": F.sum("_m").over(wk)}).withColumn(
-        "_lo", F.col("_hi") - F.col("_m")
-    )  # the value occupies 0-based ranks [_lo, _hi)
+    stats = vc.groupBy(*keys).agg(F.sum("_m").alias("_n"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    span = F.col("_hi") - F.col("_lo")
+    bucket = F.when(span > 0, F.least(F.floor((F.col(value) - F.col("_lo")) / span * buckets), F.lit(buckets - 1)))
+    vc = vc.join(F.broadcast(stats), keys, "inner").withColumn(
+        "_b", F.coalesce(bucket, F.lit(0)).cast("int")
+    )
+    totals = vc.groupBy(*keys, "_b", "_n").agg(F.sum("_m").alias("_bm"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_b0", F.coalesce(F.sum("_bm").over(before), F.lit(0)))
+    positions = []
+    for p in probs:
+        pos = (F.col("_n") - 1) * F.lit(float(p))
+        positions += [F.floor(pos), F.least(F.floor(pos) + 1, F.col("_n") - 1)]
+    wanted = totals.select(*keys, "_b", "_b0", F.explode(F.array(*positions)).alias("_r")).where(
+        (F.col("_r") >= F.col("_b0")) & (F.col("_r") < F.col("_b0") + F.col("_bm"))
+    ).select(*keys, "_b", "_b0").distinct()
+    w = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = vc.join(F.broadcast(wanted), [*keys, "_b"], "inner").withColumn(
+        "_hi_r", F.col("_b0") + F.sum("_m").over(w)
+    ).withColumn("_lo_r", F.col("_hi_r") - F.col("_m"))  # the value occupies ranks [_lo_r, _hi_r)
     aggs = [F.first("_n").alias("n")]
     for p in probs:
         pos = (F.col("_n") - 1) * F.lit(float(p))
         below = F.floor(pos)
-        frac = pos - below
-        at_below = (F.col("_lo") <= below) & (below < F.col("_hi"))
-        at_above = (F.col("_lo") <= below + 1) & (below + 1 < F.col("_hi"))
         name = f"{prefix}{round(p * 100):d}"
-        aggs.append(F.max(F.when(at_below, F.col(value))).alias(f"_{name}_a"))
-        aggs.append(F.max(F.when(at_above, F.col(value))).alias(f"_{name}_b"))
-        aggs.append(F.max(frac).alias(f"_{name}_f"))
+        at_below = (F.col("_lo_r") <= below) & (below < F.col("_hi_r"))
+        at_above = (F.col("_lo_r") <= below + 1) & (below + 1 < F.col("_hi_r"))
+        aggs += [F.max(F.when(at_below, F.col(value))).alias(f"_{name}_a"),
+                 F.max(F.when(at_above, F.col(value))).alias(f"_{name}_b"),
+                 F.max(pos - below).alias(f"_{name}_f")]
     out = ranked.groupBy(*keys).agg(*aggs)
     cols = [*keys, "n"]
     for p in probs:
