@@ -23,6 +23,9 @@ from pyspark.sql import types as T
 
 from blotter.sources.tables import ARCHIVE_SCHEMA, SNAPSHOT_SCHEMA
 
+# Header names that differ from the declared column names.
+HEADER_ALIASES = {"seq": "source_seq"}
+
 _YEAR_FILE = re.compile(r"^(\d{4})\.csv(\.gz)?$")
 _DAY_FILE = re.compile(r"^(\d{8})\.csv(\.gz)?$")
 
@@ -41,7 +44,10 @@ def _list(spark: SparkSession, folder: str) -> list[str]:
 
 def _typed(df: DataFrame, schema: T.StructType, keep: set[str]) -> DataFrame:
     """Columns of ``schema`` present in ``df`` by (normalized) name, cast to their declared types."""
-    names = {header_name(c): c for c in df.columns}
+    names = {}
+    for c in df.columns:
+        name = header_name(c)
+        names[HEADER_ALIASES.get(name, name)] = c
     cols = []
     for field in schema.fields:
         if field.name in keep:
