@@ -344,3 +344,37 @@ GROUP BY file_year
 LOAD_ZIP_LOOKUP_SQL = """
 SELECT zip, longitude AS lng, latitude AS lat, primary_city AS city FROM zip_directory WHERE state = 'CA'
 """
+
+_REPLY_SQL = """
+SELECT *,
+  coalesce(json_array_length(_j, '$.results'), 0) > 0 AS _ok,
+  json_transform(json_extract(_j, '$.results[0].address_components'),
+                 '[{"short_name": "VARCHAR", "types": ["VARCHAR"]}]') AS _comps
+FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS _j FROM geocode_responses)
+"""
+
+PARSE_GEOCODE_REPLIES_SQL = f"""
+SELECT address, requested_at,
+  CASE WHEN _ok THEN lower(json_extract_string(_j, '$.status')) ELSE 'failed' END AS status,
+  CAST(CASE WHEN _ok THEN json_array_length(_j, '$.results') ELSE 0 END AS INT) AS result_count,
+  CASE WHEN _ok THEN TRY_CAST(json_extract(_j, '$.results[0].geometry.location.lat') AS DOUBLE) END AS lat,
+  CASE WHEN _ok THEN TRY_CAST(json_extract(_j, '$.results[0].geometry.location.lng') AS DOUBLE) END AS lng,
+  CASE WHEN _ok THEN coalesce(list_transform(list_filter(_comps, lambda c: list_contains(c.types, 'postal_code')),
+       lambda c: c.short_name), []) ELSE [] END AS postal_codes
+FROM ({_REPLY_SQL})
+"""
+
+GEOCODE_FILL_LOCATIONS_SQL = f"""
+WITH r AS ({PARSE_GEOCODE_REPLIES_SQL.replace("SELECT address, requested_at,", "SELECT address, requested_at, body,", 1)}),
+best AS (
+  SELECT address, arg_min(struct_pack(lat := lat, lng := lng, zip := postal_codes[1]),
+                          struct_pack(a := -epoch_us(requested_at), b := body)) AS v
+  FROM r WHERE status = 'ok' GROUP BY address
+),
+lines AS (
+  SELECT record_id, {normalized_sql('address')} AS address, zip FROM incident_archive
+  WHERE x_coordinate IS NULL AND y_coordinate IS NULL AND address IS NOT NULL
+)
+SELECT l.record_id, b.v.lat AS lat, b.v.lng AS lng, coalesce(b.v.zip, l.zip) AS zip, b.address IS NOT NULL AS geocoded
+FROM lines l LEFT JOIN best b ON l.address = b.address
+"""

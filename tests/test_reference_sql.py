@@ -12,6 +12,8 @@ CASES = [
     (cleaning.parse_incident_dates, cleaning.PARSE_INCIDENT_DATES_SQL),
     (cleaning.raw_quality_report, cleaning.RAW_QUALITY_REPORT_SQL),
     (cleaning.load_zip_lookup, cleaning.LOAD_ZIP_LOOKUP_SQL),
+    (cleaning.parse_geocode_replies, cleaning.PARSE_GEOCODE_REPLIES_SQL),
+    (cleaning.geocode_fill_locations, cleaning.GEOCODE_FILL_LOCATIONS_SQL),
     (taxonomy.build_offence_taxonomy, taxonomy.OFFENCE_TAXONOMY_SQL),
     (taxonomy.yearly_code_list, taxonomy.YEARLY_CODE_LIST_SQL),
     (taxonomy.taxonomy_listing, taxonomy.TAXONOMY_LISTING_SQL),
