@@ -274,7 +274,7 @@ def geocode_fill_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names), used
+# Independent SQL of the same results (DuckDB, tables registered as views under their names), used
 # by the tests to check the jobs above on the given tables.
 
 NON_ASCII_SQL = r"'[^\x00-\x7F]'"

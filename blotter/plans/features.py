@@ -238,7 +238,7 @@ def label_encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) of the feature table over the clean incident table and
+# Independent SQL of the same results (DuckDB) of the feature table over the clean incident table and
 # the analysis taxonomy, registered as views ``clean_incidents`` and
 # ``offence_taxonomy``.
 

@@ -116,7 +116,7 @@ def schema_drift(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Independent SQL of the same results (DuckDB, tables registered as views under their names).
 
 
 def _long_sql(columns) -> str:

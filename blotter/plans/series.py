@@ -386,7 +386,7 @@ def arima_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) of the daily series over the feature table, registered
+# Independent SQL of the same results (DuckDB) of the daily series over the feature table, registered
 # as the view ``model_features``.
 
 DAILY_SERIES_SQL = f"""

@@ -101,7 +101,7 @@ def violent_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Independent SQL of the same results (DuckDB, tables registered as views under their names).
 
 
 def _contains_any_sql(column: str, words) -> str:
