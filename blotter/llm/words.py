@@ -52,8 +52,9 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"], _POWERS["down"]
 
 
-def _slice_hashes(raw: np.ndarray, breaks: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of ``raw`` and each word's first byte; no word crosses a position in ``breaks``."""
+def _slice_hashes(raw: np.ndarray, breaks: np.ndarray, table: np.ndarray,
+                  stems: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of ``raw`` and where their words begin; no word crosses a position in ``breaks``."""
     up, down = _powers(len(raw))
     values = table[raw]
     inside = values != 0
@@ -66,6 +67,9 @@ def _slice_hashes(raw: np.ndarray, breaks: np.ndarray, table: np.ndarray) -> tup
     begin, end = np.flatnonzero(first), np.flatnonzero(last)
     sums = np.cumsum(values * up[: len(raw)], dtype=np.uint64)
     before = np.where(begin > 0, sums[begin - 1], np.uint64(0))
+    if stems:
+        end = np.stack([np.minimum(end, begin + n - 1) for n in stems], axis=1).ravel()
+        begin, before = np.repeat(begin, len(stems)), np.repeat(before, len(stems))
     return mix((sums[end] - before) * down[begin]), begin
 
 
@@ -81,8 +85,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), rows
 
 
-def word_hashes(texts: pa.Array, table: np.ndarray = SPACED_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of all rows in order, and the offset of each row's first word."""
+def word_hashes(texts: pa.Array, table: np.ndarray = SPACED_WORDS,
+                stems: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all rows in order, and the offset of each row's first one.
+
+    With ``stems``, each word gives one hash per number n in it instead: that of its first n bytes.
+    """
     data, rows = text_bytes(texts)
     parts, places = [], []
     at, stop = int(rows[0]), int(rows[-1])
@@ -101,7 +109,7 @@ def word_hashes(texts: pa.Array, table: np.ndarray = SPACED_WORDS) -> tuple[np.n
                 while to < row_end and table[data[to]] != 0:
                     to += 1
         lo, hi = np.searchsorted(rows, [at, to])
-        hashes, begin = _slice_hashes(data[at:to], rows[lo:hi] - at, table)
+        hashes, begin = _slice_hashes(data[at:to], rows[lo:hi] - at, table, stems)
         parts.append(hashes)
         places.append(begin + at)
         at = to
