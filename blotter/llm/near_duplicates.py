@@ -267,6 +267,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def without_near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
+                            text: str = "text") -> DataFrame:
+    """``docs`` with the least document of each group of near copies; rows sharing an id stay or go together."""
+    dropped = near_duplicates(docs, percent, doc_id, text).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
+    return docs.join(dropped, docs[doc_id].cast("long") == F.col("dropped_id"), "left_anti")
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
