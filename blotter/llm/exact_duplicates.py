@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.tables import written
+from blotter.llm.tables import possibly_among, without, written
 from blotter.sources.tables import read_table
 
 BLOCK_BYTES = 4096
@@ -27,19 +27,22 @@ def _named(rows: DataFrame, content: list[str]) -> DataFrame:
     """Replace the columns ``content`` by a name shared by rows equal in size, place and content.
 
     The name is the least id among those rows, with the least checksum in case
-    ids repeat. Only content that occurs more than once is sent back to its
-    rows; the count is summed up before the shuffle, and that join has a plain
-    shuffle on both sides, so adaptive execution can split a frequent content.
+    ids repeat. Only content that occurs more than once is sent back to rows
+    that may hold it; the count is summed up before the shuffle, and that join
+    has a plain shuffle on both sides, so adaptive execution can split a
+    frequent content.
     """
     keys = ["n_bytes", "place", *content]
     repeated = written(
         rows.groupBy(*keys)
         .agg(F.min("doc_id").alias("low_id"), F.min("checksum").alias("low_sum"), F.count("*").alias("rows"))
         .where("rows > 1").drop("rows"), "repeated")
-    return rows.join(repeated, keys, "left").select(
-        *DOCUMENT, "n_bytes", "place",
-        F.when(F.col("low_sum").isNull(), F.col("doc_id")).otherwise(F.col("low_id")).alias("name"),
+    place = [*DOCUMENT, "n_bytes", "place"]
+    maybe, unique = possibly_among(rows, F.xxhash64(*keys), repeated, F.xxhash64(*keys))
+    named = maybe.join(repeated, keys, "left").select(
+        *place, F.when(F.col("low_sum").isNull(), F.col("doc_id")).otherwise(F.col("low_id")).alias("name"),
         F.coalesce("low_sum", "checksum").alias("name_sum"))
+    return named.unionByName(unique.select(*place, F.col("doc_id").alias("name"), F.col("checksum").alias("name_sum")))
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -95,11 +98,10 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 def without_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of equal texts; rows sharing an id and text stay or go together."""
-    dropped = exact_duplicates(docs, doc_id, text).where(~F.col("kept")).select(
-        F.col("doc_id").alias("dropped_id"), F.col("checksum").alias("dropped_sum"))
+    dropped = exact_duplicates(docs, doc_id, text).where(~F.col("kept"))
     own_sum = F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit("")))
-    return docs.join(dropped, docs[doc_id].cast("long").eqNullSafe(F.col("dropped_id"))
-                     & (own_sum == F.col("dropped_sum")), "left_anti")
+    return without(docs, F.struct(docs[doc_id].cast("long").alias("doc_id"), own_sum.alias("checksum")),
+                   dropped, F.struct(*DOCUMENT))
 
 
 def identical_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ documents form groups.
    sketch: a bitmap in which each sample flips one bit.
 2. Documents with the same set are one from here on, so large groups of copies
    cost no comparisons.
-3. In each bucket every document is compared with the bucket's first document
-   only. Sketches decide first: the XOR of two odd sketches has few bits set
+3. Every document is compared with the first document of one of its buckets,
+   then with the first documents of the others where that left them in different
+   groups. Sketches decide first: the XOR of two odd sketches has few bits set
    when the sets are very similar. What passes is confirmed on the full sets.
 4. Buckets that still hold more than one group are searched for links between
    the groups, in pieces of bounded size.
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
-from blotter.llm.tables import written
+from blotter.llm.tables import possibly_among, without, written
 from blotter.llm.words import mix, shingle_hashes, word_hashes
 from blotter.sources.tables import read_table
 
@@ -236,29 +237,37 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
     members = written(entries.join(buckets, "key"), "members")
 
     # The full sets of the documents that share a bucket with another one.
-    shared = members.select(F.col("doc_id")).distinct()
+    shared = written(members.select("doc_id").distinct(), "shared")
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    sets = written(shingle_sets(texts.join(shared, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "sets")
-
+    maybe, _ = possibly_among(texts, F.col("doc_id"), shared, F.col("doc_id"))
+    sets = written(shingle_sets(maybe.join(shared, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "sets")
     about = single.select("doc_id", "n_shingles", "sketch")
-    starts = (members.where(F.col("doc_id") != F.col("first_id"))
-              .select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).distinct())
-    close = (starts.join(about.toDF("a", "size_a", "sketch_a"), "a").join(about.toDF("b", "size_b", "sketch_b"), "b")
-             .where(_may_match(F.col("sketch_a"), F.col("sketch_b"), F.col("size_a"), F.col("size_b"), percent, limit))
-             .select("a", "b"))
-    links = written(_confirmed(close, sets, percent), "confirmed")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        close = (pairs.join(about.toDF("a", "size_a", "sketch_a"), "a").join(about.toDF("b", "size_b", "sketch_b"), "b")
+                 .where(_may_match(F.col("sketch_a"), F.col("sketch_b"), F.col("size_a"), F.col("size_b"), percent, limit))
+                 .select("a", "b"))
+        return written(_confirmed(close, sets, percent), "confirmed")
+
+    def placed(links: DataFrame) -> DataFrame:
+        groups = connected_components(links)
+        firsts = groups.toDF("first_id", "first_component")
+        return written(members.join(groups, members["doc_id"] == groups["id"], "left").join(firsts, "first_id", "left")
+                       .select("key", "rows", "doc_id", "first_id", F.coalesce("component", "doc_id").alias("component"),
+                               F.coalesce("first_component", "first_id").alias("first_component")), "placed")
+
+    links = linked(members.groupBy(F.col("doc_id").alias("a")).agg(F.min("first_id").alias("b")).where("a != b"))
+    links = links.union(linked(placed(links).where("component != first_component")
+                               .select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).distinct()))
 
     # Buckets whose documents are not all in one group yet may hold further links.
-    groups = connected_components(links)
-    placed = (members.join(groups, members["doc_id"] == groups["id"], "left")
-              .select("key", "doc_id", "rows", F.coalesce("component", "doc_id").alias("component")))
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    grouped = placed(links)
+    mixed = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("key"))
     # With two documents, the comparison with the first one was the only one to make.
-    open_members = (placed.where("rows > 2").join(mixed, "key").join(about, "doc_id")
+    open_members = (grouped.where("rows > 2").join(mixed, "key").join(about, "doc_id")
                     .withColumn("pieces", F.ceil(F.col("rows") / PIECE)))
-    between = _pairs_between_groups(open_members, percent, limit)
-    more = written(_confirmed(between, sets, percent), "confirmed")
+    more = written(_confirmed(_pairs_between_groups(open_members, percent, limit), sets, percent), "confirmed")
 
     all_links = links.union(more).union(twins)
     final = connected_components(all_links)
@@ -270,8 +279,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
 def without_near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
                             text: str = "text") -> DataFrame:
     """``docs`` with the least document of each group of near copies; rows sharing an id stay or go together."""
-    dropped = near_duplicates(docs, percent, doc_id, text).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs[doc_id].cast("long") == F.col("dropped_id"), "left_anti")
+    dropped = near_duplicates(docs, percent, doc_id, text).where(~F.col("kept"))
+    return without(docs, docs[doc_id].cast("long"), dropped, F.col("doc_id"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
