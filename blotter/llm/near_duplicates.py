@@ -39,8 +39,8 @@ BAND_ROWS = 6
 #: Chance that a pair exactly at the threshold shares no bucket.
 MISS = 1e-5
 SKETCH_BITS = 512
-#: Documents of a bucket that one piece of the search between groups compares with each other.
-PIECE = 512
+#: Documents, and shingles of all of them, in a piece of a bucket; the search between groups takes two pieces at a time.
+PIECE_DOCUMENTS, PIECE_SHINGLES = 512, 1_000_000
 
 SIGNATURE = ("doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>")
 
@@ -150,58 +150,73 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _pairs_between_groups(members: DataFrame, percent: int, limit: int) -> DataFrame:
-    """Candidate pairs of different groups within a bucket.
-
-    ``members`` has ``key``, ``pieces`` (how many pieces the bucket is dealt
-    into), ``doc_id``, ``n_shingles``, ``sketch`` and ``component``. Each task
-    compares two pieces of one bucket at a time.
+def _overlap(a: np.ndarray, b: np.ndarray) -> int:
+    """Common elements of two sorted sets."""
+    return int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+
+
+def _links_between(rows: pa.Table, percent: int, limit: int) -> np.ndarray:
+    """Links between documents of different groups in two pieces of a bucket."""
+    band, two_pieces = rows["band"][0].as_py(), rows["p"][0] != rows["q"][0]
+    pieces = rows["own"].to_numpy()
+    ids, sizes, groups = (rows[c].to_numpy().copy() for c in ("doc_id", "n_shingles", "component"))
+    sketches, bands = (np.stack(rows[c].to_numpy()) for c in ("sketch", "bands"))
+    sets = [x.view(np.uint64) for x in rows["shingles"].to_numpy()]
+    found = []
+    for i in range(len(ids) - 1):
+        rest = slice(i + 1, None)
+        small, large = np.minimum(sizes[rest], sizes[i]), np.maximum(sizes[rest], sizes[i])
+        near = np.flatnonzero((groups[rest] != groups[i]) & (small * 100 >= large * percent)) + i + 1
+        near = near[np.bitwise_count(sketches[near] ^ sketches[i]).sum(axis=1) <= limit]
+        if two_pieces:
+            near = near[pieces[near] != pieces[i]]
+        # Two documents meet in several buckets; the first one decides.
+        near = near[~(bands[near, :band] == bands[i, :band]).any(axis=1)]
+        for j in near:
+            if groups[i] != groups[j]:
+                both = _overlap(sets[i], sets[j])
+                if both * 100 >= (sizes[i] + sizes[j] - both) * percent:
+                    found.append((ids[i], ids[j]))
+                    groups[groups == groups[j]] = groups[i]
+    return np.array(found, np.int64).reshape(-1, 2)
+
+
+def _search_between_groups(members: DataFrame, percent: int, limit: int) -> DataFrame:
+    """Links (``a``, ``b``) between different groups within a bucket, enough to join all groups that have one.
+
+    ``members`` has ``key``, ``band``, ``pieces`` (how many pieces the bucket
+    is dealt into) and, per document, ``doc_id``, ``component`` and its
+    signature and set. Only confirmed links leave a task.
     """
     own = F.pmod(F.xxhash64("doc_id"), F.col("pieces"))
+    fields = ["own", "band", "doc_id", "n_shingles", "component", "sketch", "bands", "shingles"]
     dealt = (members.withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
-             .select("key", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"),
-                     "doc_id", "n_shingles", "component", "sketch"))
-
-    def search(ids: np.ndarray, sizes: np.ndarray, groups: np.ndarray, sketches: np.ndarray) -> np.ndarray:
-        found = []
-        for i in range(len(ids) - 1):
-            rest = slice(i + 1, None)
-            small, large = np.minimum(sizes[rest], sizes[i]), np.maximum(sizes[rest], sizes[i])
-            ok = np.flatnonzero((groups[rest] != groups[i]) & (small * 100 >= large * percent)) + i + 1
-            if len(ok):
-                apart = np.bitwise_count(sketches[ok] ^ sketches[i]).sum(axis=1)
-                ok = ok[apart <= limit]
-                found.append(np.stack([np.maximum(ids[ok], ids[i]), np.minimum(ids[ok], ids[i])]))
-        return np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+             .select("key", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), *fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[np.ndarray] = []
+        kept: list[pa.RecordBatch] = []
         last = None
 
-        def out(parts: list[np.ndarray]) -> pa.RecordBatch:
-            block = np.concatenate(parts)
-            pairs = search(block[:, 0], block[:, 1], block[:, 2], block[:, 3:])
-            return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+        def out() -> pa.RecordBatch:
+            links = _links_between(pa.Table.from_batches(kept), percent, limit)
+            return pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
         for batch in batches:
             if not batch.num_rows:
                 continue
             keys = np.stack([batch.column(i).to_numpy() for i in range(3)], axis=1)
-            sketch = batch.column(6).flatten().to_numpy().reshape(batch.num_rows, -1)
-            rows = np.column_stack([*(batch.column(i).to_numpy() for i in (3, 4, 5)), sketch])
-            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            cuts = [int(c) + 1 for c in np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1))]
             for at, to in zip([0, *cuts], [*cuts, len(keys)]):
                 if last is not None and last != tuple(keys[at]):
-                    yield out(kept)
+                    yield out()
                     kept = []
                 last = tuple(keys[at])
-                kept.append(rows[at:to])
+                kept.append(batch.slice(at, to - at))
         if kept:
-            yield out(kept)
+            yield out()
 
-    return (dealt.repartition("key", "p", "q").sortWithinPartitions("key", "p", "q")
-            .mapInArrow(run, "a long, b long").distinct())
+    return dealt.repartition("key", "p", "q").sortWithinPartitions("key", "p", "q").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -231,10 +246,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
     single = written(usable.join(twins, usable["doc_id"] == twins["a"], "left_anti")
                      .select("doc_id", "n_shingles", "bands", "sketch").dropDuplicates(["doc_id"]), "single")
 
-    entries = single.select("doc_id", F.explode("bands").alias("key"))
-    buckets = written(entries.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
+    entries = single.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
+    buckets = written(entries.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"),
+                                                 F.sum("n_shingles").alias("held"))
                       .where("rows > 1"), "buckets")
-    members = written(entries.join(buckets, "key"), "members")
+    members = written(entries.drop("n_shingles").join(buckets, "key"), "members")
 
     # The full sets of the documents that share a bucket with another one.
     shared = written(members.select("doc_id").distinct(), "shared")
@@ -253,7 +269,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
         groups = connected_components(links)
         firsts = groups.toDF("first_id", "first_component")
         return written(members.join(groups, members["doc_id"] == groups["id"], "left").join(firsts, "first_id", "left")
-                       .select("key", "rows", "doc_id", "first_id", F.coalesce("component", "doc_id").alias("component"),
+                       .select("key", "band", "rows", "held", "doc_id", "first_id", F.coalesce("component", "doc_id").alias("component"),
                                F.coalesce("first_component", "first_id").alias("first_component")), "placed")
 
     links = linked(members.groupBy(F.col("doc_id").alias("a")).agg(F.min("first_id").alias("b")).where("a != b"))
@@ -265,9 +281,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
     mixed = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("key"))
     # With two documents, the comparison with the first one was the only one to make.
-    open_members = (grouped.where("rows > 2").join(mixed, "key").join(about, "doc_id")
-                    .withColumn("pieces", F.ceil(F.col("rows") / PIECE)))
-    more = written(_confirmed(_pairs_between_groups(open_members, percent, limit), sets, percent), "confirmed")
+    pieces = F.greatest(F.ceil(F.col("rows") / PIECE_DOCUMENTS), F.ceil(F.col("held") / PIECE_SHINGLES))
+    open_members = (grouped.where("rows > 2").join(mixed, "key").withColumn("pieces", pieces)
+                    .join(single, "doc_id").join(sets, "doc_id"))
+    more = written(_search_between_groups(open_members.drop("rows", "held"), percent, limit), "confirmed")
 
     all_links = links.union(more).union(twins)
     final = connected_components(all_links)
