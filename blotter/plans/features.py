@@ -19,6 +19,7 @@ from blotter.plans.cleaning import clean_table
 from blotter.plans.stages import stage
 from blotter.plans.taxonomy import small_taxonomy, taxonomy_table
 from blotter.session import fresh_dir
+from blotter.sources.csv_files import EXACT_TEXT
 
 FEATURE_YEARS = (2007, 2016)  # file years, both included
 MIN_MODEL_ZIP_EXCLUSIVE = 90000
@@ -66,8 +67,8 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_model_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole feature job: the feature table written as headed CSV and read back typed."""
     out_dir = out_dir or fresh_dir(spark, "features_csv")
-    feature_table(spark, data_dir).write.mode("overwrite").option("header", True).csv(out_dir)
-    return spark.read.schema(FEATURE_SCHEMA).option("header", True).csv(out_dir)
+    feature_table(spark, data_dir).write.mode("overwrite").options(**EXACT_TEXT).csv(out_dir)
+    return spark.read.schema(FEATURE_SCHEMA).options(**EXACT_TEXT).csv(out_dir)
 
 
 def feature_retention(spark: SparkSession, data_dir: str) -> DataFrame:

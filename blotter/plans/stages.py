@@ -2,21 +2,34 @@
 
 Several jobs start from the same derived tables (clean incidents, the feature
 table, the daily series). Each such table is computed once per application
-and input folder, written as Parquet under the shared checkpoint folder, and
+and state of the input folder (files landed or replaced later make a new
+state), written as Parquet under the shared checkpoint folder, and
 read back by later jobs. Reading a written table also cuts the lineage, so a
 lost executor recomputes from the stage files rather than from the raw scan.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.session import fresh_dir
 
-_WRITTEN: dict[tuple[str, str, str], str] = {}
+_WRITTEN: dict[tuple[str, ...], str] = {}
+
+
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the paths, sizes and modification times of the folder's Parquet files."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+             .load(data_dir).select("path", "length", "modificationTime"))
+    count, digest = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return f"{count}:{digest}"
+
+
+def _key(spark: SparkSession, data_dir: str, name: str) -> tuple[str, ...]:
+    return spark.sparkContext.applicationId, data_dir.rstrip("/"), input_state(spark, data_dir), name
 
 
 def stage(
@@ -27,7 +40,7 @@ def stage(
     partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Return the stage table ``name`` for ``data_dir``, writing it on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
+    key = _key(spark, data_dir, name)
     path = _WRITTEN.get(key)
     if path is None:
         path = fresh_dir(spark, "stages", name)
@@ -41,4 +54,4 @@ def stage(
 
 def stage_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """Where a stage was written in this application, if it was."""
-    return _WRITTEN.get((spark.sparkContext.applicationId, os.path.abspath(data_dir), name))
+    return _WRITTEN.get(_key(spark, data_dir, name))

@@ -25,6 +25,7 @@ from blotter.plans.cleaning import (
 from blotter.plans.stages import stage
 from blotter.session import fresh_dir
 from blotter.sources import tables
+from blotter.sources.csv_files import EXACT_TEXT
 
 # Offence code lists hold a few hundred codes; far above that, joins shuffle.
 MAX_TAXONOMY_ROWS = 100_000
@@ -56,10 +57,10 @@ def build_offence_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | No
     Returns the taxonomy read back from the written file with its types.
     """
     out_dir = out_dir or fresh_dir(spark, "taxonomy_csv")
-    taxonomy_table(spark, data_dir).coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
+    taxonomy_table(spark, data_dir).coalesce(1).write.mode("overwrite").options(**EXACT_TEXT).csv(out_dir)
     schema = "stat int, description string, category string, short_cat string, criminal int, misdemeanor int, " \
              "violent int, weapon int, gun int"
-    return spark.read.schema(schema).option("header", True).csv(out_dir)
+    return spark.read.schema(schema).options(**EXACT_TEXT).csv(out_dir)
 
 
 def yearly_code_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,15 +14,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 _RUN_IDS: dict[str, str] = {}
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "blotter",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "blotter",
                   driver_memory: str = "16g") -> SparkSession:
-    """A session configured for these jobs (UTC wall clock, AQE on, UI off)."""
+    """A session configured for these jobs (UTC wall clock, AQE on, UI off).
+
+    Without ``shuffle_partitions``, the cluster's own setting stays.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -32,6 +35,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.driver.memory", driver_memory)
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -40,16 +45,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written stages: ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a fresh private folder, which is
-    then recorded in the session so that every job of the run uses it.
+    A local session without the setting gets a fresh private folder, the same
+    for every job of the application.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-        root = tempfile.mkdtemp(prefix="blotter-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        app_id = spark.sparkContext.applicationId
+        root = _LOCAL_ROOTS.get(app_id) or _LOCAL_ROOTS.setdefault(app_id, tempfile.mkdtemp(prefix="blotter-"))
     return root
 
 

@@ -30,6 +30,11 @@ _YEAR_FILE = re.compile(r"^(\d{4})\.csv(\.gz)?$")
 _DAY_FILE = re.compile(r"^(\d{8})\.csv(\.gz)?$")
 
 
+#: Options under which written text comes back unchanged: padding, empty text, NULL, quotes and line breaks.
+EXACT_TEXT = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False, "nullValue": "\\N"}
+
+
 def header_name(raw: str) -> str:
     """A header cell as a column name: no byte-order mark or quotes, trimmed, lower case."""
     return raw.replace("\ufeff", "").replace('"', "").strip().lower()

@@ -14,10 +14,10 @@ Two jobs consume the landing folder as a file stream:
   files arrive in.
 
 Both sinks are keyed Parquet tables written by ``foreachBatch``: every
-micro-batch writes a complete new version folder (``v=<batch id>``) and the
-newest finished version is the table. A retried batch finds its version
-already written and does nothing; no version is overwritten while it may be
-read.
+micro-batch writes a complete new version folder (``v=<number>``) and the
+newest finished version is the table. Of the stored and the new row of a key
+the later one wins, so a batch that is retried, or that a stream with a lost
+checkpoint delivers again, changes nothing.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def finished_versions(spark: SparkSession, table: str) -> list[int]:
-    """Batch ids of the table's completely written versions, ascending."""
+    """Numbers of the table's completely written versions, ascending."""
     fs, root = _fs(spark, table)
     if not fs.exists(root):
         return []
@@ -74,14 +74,25 @@ def read_current(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{table}/v={versions[-1]}")
 
 
-def upsert_version(spark: SparkSession, table: str, changed: DataFrame, keys: list[str], batch_id: int,
+def next_version(spark: SparkSession, table: str) -> int:
+    """A number above all versions present, finished or not."""
+    fs, root = _fs(spark, table)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    return max((int(n[2:]) for n in names if n.startswith("v=")), default=-1) + 1
+
+
+def upsert_version(spark: SparkSession, table: str, changed: DataFrame, keys: list[str], order: list[str],
                    schema: str) -> None:
-    """Write version ``batch_id``: the current version with ``changed`` rows replacing their keys."""
-    if batch_id in finished_versions(spark, table):
-        return
+    """Write a new version: per key, the row with the largest ``order`` among the current version and ``changed``.
+
+    The batch is always read to its end, as the stream's state is only
+    committed then.
+    """
     current = read_current(spark, table, schema)
-    merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed.select(*current.columns))
-    merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+    values = [c for c in current.columns if c not in keys]
+    latest = current.unionByName(changed.select(*current.columns)).groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.struct(*order)).alias("_row"))
+    latest.select(*keys, "_row.*").select(*current.columns).write.parquet(f"{table}/v={next_version(spark, table)}")
 
 
 # ---------------------------------------------------------------------------
@@ -121,7 +132,7 @@ def sync_recent_stream(spark: SparkSession, landing: str, table: str, checkpoint
     latest = latest_deliveries(read_snapshot_stream(spark, landing, files_per_trigger))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(spark, table, batch, ["id"], batch_id, RECENT_STATE_SCHEMA)
+        upsert_version(spark, table, batch, ["id"], ["snapshot_date", "snapshot_line"], RECENT_STATE_SCHEMA)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -153,7 +164,7 @@ def snapshot_quality_stream_query(spark: SparkSession, landing: str, table: str,
     counters = line_counters(read_snapshot_stream(spark, landing, files_per_trigger))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(spark, table, batch, ["snapshot_date", "incident_id"], batch_id, PAIR_STATE_SCHEMA)
+        upsert_version(spark, table, batch, ["snapshot_date", "incident_id"], ["lines"], PAIR_STATE_SCHEMA)
 
     return (
         counters.writeStream.outputMode("update").foreachBatch(upsert)

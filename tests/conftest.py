@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -13,8 +12,6 @@ from blotter.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", shuffle_partitions=8, app="blotter-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="blotter-tests-"))
     yield session
     session.stop()
 
