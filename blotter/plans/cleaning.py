@@ -164,6 +164,23 @@ def audit_report(raw: DataFrame, polygons: DataFrame, directory: DataFrame) -> D
     )
 
 
+def rejected_lines(raw: DataFrame, polygons: DataFrame, directory: DataFrame) -> DataFrame:
+    """Archive lines that the clean table leaves out, as landed, with the first rule that rejects each."""
+    df = normalized_archive(raw.withColumn("_landed", F.struct(*raw.columns)))
+    deleted = ~F.coalesce(parse_flag(F.col("deleted")) == 0, F.lit(False))
+    excluded = F.coalesce(F.col("category").isin(EXCLUDED_RAW_CATEGORIES), F.lit(False))
+    undated = ~F.coalesce(F.col("year") > MIN_YEAR_EXCLUSIVE, F.lit(False))
+    df = with_points(with_date_parts(df)).withColumn(
+        "reason", F.when(deleted, "deleted").when(excluded, "category").when(undated, "date"))
+    df = _with_repaired_location(df, polygons, directory, enabled=F.col("reason").isNull())
+    inside = ((F.col("_rlng") > COUNTY_LNG[0]) & (F.col("_rlng") < COUNTY_LNG[1])
+              & (F.col("_rlat") > COUNTY_LAT[0]) & (F.col("_rlat") < COUNTY_LAT[1]))
+    outside = ~F.coalesce(inside, F.lit(False))
+    reason = F.coalesce("reason", F.when(F.col("location_source").isNull(), "location").when(outside, "area"))
+    return df.select("_landed.record_id", reason.alias("reason"),
+                     *(f"_landed.{c}" for c in raw.columns if c != "record_id")).where(F.col("reason").isNotNull())
+
+
 def raw_quality(raw: DataFrame) -> DataFrame:
     """Per raw file: rows with a bad or wrong-year date, and rows with no location."""
     raw = with_date_parts(raw.select("file_year", "incident_date", "zip", "x_coordinate", "y_coordinate"))
@@ -378,3 +395,12 @@ lines AS (
 SELECT l.record_id, b.v.lat AS lat, b.v.lng AS lng, coalesce(b.v.zip, l.zip) AS zip, b.address IS NOT NULL AS geocoded
 FROM lines l LEFT JOIN best b ON l.address = b.address
 """
+
+
+def quarantine_archive_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rejected archive lines with their reason, written as a table, so that they can be repaired and loaded again."""
+    out_dir = out_dir or fresh_dir(spark, "quarantine")
+    rows = rejected_lines(tables.archive(spark, data_dir), tables.zip_polygons(spark, data_dir),
+                          tables.zip_directory(spark, data_dir))
+    rows.write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(rows.schema).parquet(out_dir)
