@@ -1,8 +1,9 @@
 """Severity of toxic language by cumulative-link ordinal regression on the word stems of a text.
 
 Stems are the first bytes of words, in a short and a longer form, so inflected
-and compound forms of a word share a feature. One weight per stem is shared by
-all grades; each grade adds only a threshold:
+and compound forms of a word share a feature. The whole word is a stem too: it
+tells words apart that begin alike. One weight per stem is shared by all grades;
+each grade adds only a threshold:
 P(severity >= k) = logistic(sum of weights - threshold k). The sum of these
 probabilities is the expected severity.
 """
@@ -24,14 +25,14 @@ from blotter.sources.tables import read_table
 
 #: About how many labelled documents the model is fitted on.
 SAMPLE_DOCUMENTS = 20_000
-#: Bytes of a word that count as its stem.
-STEMS = (4, 6)
+#: Bytes of a word that count as its stem; the last one is the whole word.
+STEMS = (4, 6, 1 << 40)
 #: A stem becomes a feature when its share among toxic and other documents differs by this many standard errors.
-LEAST_CONTRAST = 8.0
+LEAST_CONTRAST = 5.0
 #: Labelled documents that must hold it; the contrast alone asks for about as many.
 LEAST_SEEN = 5
-#: Distinct marked stems from which a toxic document has severity 2 and 3; below, it has 1.
-GRADE_STEPS = (4, 8)
+#: Distinct words with a marked stem from which a toxic document has severity 2 and 3; below, it has 1.
+GRADE_STEPS = (2, 4)
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,23 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def fit_ordinal(features: np.ndarray, grades: np.ndarray, counts: np.ndarray, top: int, penalty: float = 1.0,
+@dataclass(frozen=True)
+class _Cells:
+    """A matrix of zeros with ones at (row, column); few documents hold any one stem."""
+
+    row: np.ndarray
+    column: np.ndarray
+    shape: tuple[int, int]
+
+    @property
+    def T(self) -> _Cells:
+        return _Cells(self.column, self.row, self.shape[::-1])
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, vector[self.column], self.shape[0])
+
+
+def fit_ordinal(features: np.ndarray | _Cells, grades: np.ndarray, counts: np.ndarray, top: int, penalty: float = 1.0,
                 steps: int = 1000) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of greatest penalised likelihood, by gradient steps of adaptive size.
 
@@ -99,9 +116,25 @@ def fit_ordinal(features: np.ndarray, grades: np.ndarray, counts: np.ndarray, to
 
 
 @F.arrow_udf(ArrayType(LongType()))
-def _distinct_stems(texts: pa.Array) -> pa.Array:
+def _stems_of_words(texts: pa.Array) -> pa.Array:
+    """All stems of each distinct word, word by word."""
     hashes, rows = word_hashes(texts, PLAIN_WORDS, STEMS)
-    return pa.array([np.unique(hashes[a:b]).view(np.int64) for a, b in zip(rows, rows[1:])], pa.list_(pa.int64()))
+    out = []
+    for a, b in zip(rows, rows[1:]):
+        words = hashes[a:b].reshape(-1, len(STEMS))
+        out.append(words[np.unique(words[:, -1], return_index=True)[1]].ravel().view(np.int64))
+    return pa.array(out, pa.list_(pa.int64()))
+
+
+def _words_with(stems: Column, marked: np.ndarray) -> Column:
+    """How many words of ``_stems_of_words`` have a stem in ``marked``."""
+
+    @F.arrow_udf("long")
+    def count(lists: pa.Array) -> pa.Array:
+        return pa.array([int(np.isin(x.values.to_numpy(), marked).reshape(-1, len(STEMS)).any(axis=1).sum())
+                         for x in lists], pa.int64())
+
+    return count(stems)
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -109,8 +142,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     """Learn severity from documents labelled toxic (1) or not (0).
 
     Labels say whether, not how much. A toxic document's grade is therefore
-    taken from the number of different stems it holds that mark toxic
-    documents. Null labels are left out; equal texts count once. Without
+    taken from the number of different words it holds with a stem that marks
+    toxic documents. Null labels are left out; equal texts count once. Without
     labelled documents of both kinds the model finds nothing toxic.
     """
     usable = labels.where(F.col(toxic).isNotNull() & F.col(doc_id).isNotNull()).select(
@@ -119,14 +152,14 @@ def fit_severity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     place = F.pmod(F.xxhash64("labelled_id"), F.lit(1 << 20)) / (1 << 20)
     chosen = broadcast_if_bounded(usable.where(place < share), 2 * SAMPLE_DOCUMENTS)
     sample = written(docs.select(F.col(doc_id).alias("labelled_id"), F.col(text).alias("text")).join(chosen, "labelled_id")
-                     .select("is_toxic", F.xxhash64("text").alias("text_sum"), _distinct_stems("text").alias("stems"))
+                     .select("is_toxic", F.xxhash64("text").alias("text_sum"), _stems_of_words("text").alias("stems"))
                      .dropDuplicates(["text_sum"]), "labelled_stems")
     n_toxic, n_other = sample.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
     empty = SeverityModel(np.empty(0, np.uint64), np.empty(0), np.full(len(GRADE_STEPS) + 1, np.inf))
     if not n_toxic or not n_other:
         return empty
 
-    counts = (sample.select("is_toxic", F.explode("stems").alias("stem")).groupBy("stem")
+    counts = (sample.select("is_toxic", F.explode(F.array_distinct("stems")).alias("stem")).groupBy("stem")
               .agg(F.count_if("is_toxic").alias("bad"), F.count_if(~F.col("is_toxic")).alias("good")))
     seen = F.col("bad") + F.col("good")
     overall = seen / (n_toxic + n_other)
@@ -141,15 +174,17 @@ def fit_severity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     stems = np.array([w for w, _ in features_found], np.uint64)
     signed = [int(w) for w in stems.view(np.int64)]
 
-    # Documents with the same marked stems are one row of the fit.
+    # Documents with the same marked stems and as many marked words are one row of the fit.
     held = F.array_sort(F.array_intersect("stems", F.lit(signed).cast("array<long>")))
-    patterns = sample.groupBy(held.alias("held"), "is_toxic").agg(F.count("*").alias("rows")).collect()
+    toxic_stems = stems.view(np.int64)[[up for _, up in features_found]]
+    patterns = (sample.groupBy(held.alias("held"), "is_toxic", _words_with(F.col("stems"), toxic_stems).alias("words"))
+                .agg(F.count("*").alias("rows")).collect())
     place_of = {w: i for i, w in enumerate(signed)}
-    features = np.zeros((len(patterns), len(stems)))
-    for i, p in enumerate(patterns):
-        features[i, [place_of[w] for w in p["held"] or []]] = 1
-    hits = features @ np.array([up for _, up in features_found], float)
-    grades = np.array([p["is_toxic"] for p in patterns]) * (1 + sum((hits >= step).astype(int) for step in GRADE_STEPS))
+    cells = [(i, place_of[w]) for i, p in enumerate(patterns) for w in p["held"] or []]
+    row, column = np.array(cells, int).reshape(-1, 2).T
+    features = _Cells(row, column, (len(patterns), len(stems)))
+    words = np.array([p["words"] for p in patterns])
+    grades = np.array([p["is_toxic"] for p in patterns]) * (1 + sum((words >= step).astype(int) for step in GRADE_STEPS))
     weights, thresholds = fit_ordinal(features, grades, np.array([p["rows"] for p in patterns], float),
                                       len(GRADE_STEPS) + 1)
     return SeverityModel(stems, weights, thresholds)
@@ -160,7 +195,9 @@ def severity(model: SeverityModel, text: Column | str = "text") -> Column:
 
     @F.arrow_udf("severity double, toxic_probability double")
     def score(texts: pa.Array) -> pa.Array:
-        reach = _logistic(model.scores(texts)[:, None] - model.thresholds)
+        # A part of the batch at a time, as all stems of one part are held at once.
+        scores = np.concatenate([np.empty(0), *(model.scores(texts[i: i + 1000]) for i in range(0, len(texts), 1000))])
+        reach = _logistic(scores[:, None] - model.thresholds)
         return pa.StructArray.from_arrays([pa.array(reach.sum(axis=1)), pa.array(reach[:, 0])],
                                           names=["severity", "toxic_probability"])
 

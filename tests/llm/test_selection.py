@@ -45,6 +45,18 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.without_toxic(odd, model).count() == 2
 
 
+def test_toxic_words_that_begin_like_harmless_ones(spark):
+    draw = random.Random(3)
+    # Invented compounds: the same first bytes mark neither kind of document.
+    ends = ["rat", "weg", "los", "tor", "hut", "bad", "eis", "uhr"]
+    rows = [(i, " ".join(draw.choices(CALM, k=30) + ["achtlich" + e for e in draw.sample(ends[:4] if i % 4 == 0 else ends[4:], 2)]),
+             int(i % 4 == 0)) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_severity(docs.where("doc_id < 400"), docs.where("doc_id < 400"))
+    kept = toxicity.without_toxic(docs.where("doc_id >= 400"), model)
+    assert kept.where("toxic = 1").count() == 0 and kept.count() == 300
+
+
 @pytest.mark.parametrize("label", [0, 1, None])
 def test_without_both_labels_nothing_is_toxic(spark, label):
     docs = spark.createDataFrame([(1, "grobnik", label)], "doc_id long, text string, toxic int")
