@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.llm import source_mixing, toxicity, url_filter
-from blotter.llm.license_scan import TEMPLATES, align, scan_licenses
+from blotter.llm.license_scan import TEMPLATES, align, licence_texts, scan_licenses
 
 CALM = [f"calm{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
 #: Invented insults.
@@ -111,6 +111,29 @@ def test_licences_with_changes_and_spans(spark):
     assert scan_licenses(docs.limit(0), TEMPLATES).count() == 0
 
 
+def test_licences_that_differ_in_a_word(spark):
+    notices = {"All rights reserved.": "All rights reserved", "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+               "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+               "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+               "Licensed under CC BY 7.0": None, "Released under the Sample License": None}
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    got = {r["doc_id"]: r["license"] for r in scan_licenses(docs, TEMPLATES).collect()}
+    assert [got.get(i) for i in range(len(notices))] == list(notices.values())
+
+
+def test_whole_licence_texts(spark):
+    texts = licence_texts()
+    # The second copy of each lacks every thirtieth word.
+    rows = [(2 * i + cut, "before it " + " ".join(w for k, w in enumerate(text.split()) if not cut or k % 30))
+            for i, (_, text) in enumerate(texts) for cut in (0, 1)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), TEMPLATES + texts).collect()
+    whole = {r["doc_id"]: r for r in found if r["matched_words"] >= 80}
+    assert [whole[i]["license"] for i, _ in rows] == [texts[i // 2][0] for i, _ in rows]
+    assert len(found) == len(rows)
+    for i, text in rows[::2]:
+        assert whole[i]["coverage"] == 1 and whole[i]["span_start"] >= 10 and whole[i]["span_end"] > len(text) - 5
+
+
 def test_alignment_equals_longest_common_subsequence():
     draw = random.Random(5)
     for _ in range(200):
