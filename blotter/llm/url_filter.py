@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.tables import written
+from blotter.operators.stats import exact_quantiles
 from blotter.operators.util import broadcast_if_bounded
 from blotter.sources.tables import read_table
 
@@ -30,8 +31,6 @@ RULES = [
 ORDER = 5
 #: Weight of the next shorter context against one observation.
 SMOOTHING = 2.0
-#: About how many URLs with a verdict by rule the models are fitted on.
-SAMPLE_URLS = 200_000
 #: Sequences of characters seen less often than this are left to shorter ones.
 LEAST_SEEN = 3
 
@@ -115,7 +114,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], page_id: str = "
                 url: str = "url") -> DataFrame:
     """Allow or block each URL: by the longest fitting rule, else by the character models.
 
-    The models learn from URLs that the rules decide. Half of that sample is
+    The models learn from all URLs that the rules decide, but for a half that is
     held out to place the threshold: midway between the score that 95 % of the
     accepted URLs exceed and the one that 95 % of the rejected stay below.
 
@@ -133,17 +132,13 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], page_id: str = "
     judged = judged.withColumn("ruled", verdicts).withColumn("address", F.concat("host", "path"))
 
     known = judged.where(F.col("ruled").isNotNull()).select("address", F.col("ruled").alias("verdict"))
-    rows = known.count()
-    place = F.pmod(F.xxhash64("address"), F.lit(1 << 20)) / (1 << 20)
-    sample = known.withColumn("place", place).where(F.col("place") < min(1.0, SAMPLE_URLS / max(rows, 1)))
     half = F.pmod(F.xxhash64("address", F.lit(1)), F.lit(2))
-    ratios = fit_ratios(sample.where(half == 0).select("address", "verdict"))
-    held_out = (_scored(sample.where(half == 1).select("address", "verdict"), ratios)
-                .groupBy("address", "verdict").agg(F.avg("ratio").alias("score")))
-    ends = held_out.agg(F.expr("percentile(score, 0.05) FILTER (WHERE verdict = 'allow')").alias("low"),
-                        F.expr("percentile(score, 0.95) FILTER (WHERE verdict = 'block')").alias("high")).first()
-    learnt = ends["low"] is not None and ends["high"] is not None
-    threshold = (ends["low"] + ends["high"]) / 2 if learnt else float("-inf")
+    ratios = fit_ratios(known.where(half == 0))
+    held_out = written(_scored(known.where(half == 1), ratios).groupBy("address", "verdict")
+                       .agg(F.avg("ratio").alias("score")), "url_held_out")
+    ends = {r["verdict"]: r for r in exact_quantiles(held_out, ["verdict"], [0.05, 0.95], "score").collect()}
+    learnt = "allow" in ends and "block" in ends
+    threshold = (ends["allow"]["q5"] + ends["block"]["q95"]) / 2 if learnt else float("-inf")
 
     # A rule's verdict needs no score, so such a row goes through with a single character.
     shown = judged.withColumn("address", F.when(F.col("ruled").isNull(), F.col("address")).otherwise(""))

@@ -176,3 +176,16 @@ def test_character_models_tell_held_out_urls_apart(spark):
     got = {r["page_id"]: r["verdict"] for r in url_filter.filter_urls(pages, url_filter.RULES).collect()}
     right = [got[i] == want for i, (_, want) in enumerate(rows) if want]
     assert sum(right) >= 0.95 * len(right)
+
+
+def test_character_models_count_every_ruled_url_that_is_not_held_out(spark, monkeypatch):
+    learnt_from = []
+
+    def fit(labelled):
+        learnt_from.append(labelled.count())
+        return spark.createDataFrame([], "seen string, size int, ratio double")
+
+    monkeypatch.setattr(url_filter, "fit_ratios", fit)
+    pages = spark.range(300_000).selectExpr("id page_id", "concat('http://a.org/', id) url")
+    url_filter.filter_urls(pages, url_filter.RULES)
+    assert learnt_from[0] == pytest.approx(150_000, rel=0.02)
