@@ -4,20 +4,18 @@ Each daily file re-delivers every incident of the 30 days before its date.
 Two jobs consume the landing folder as a file stream:
 
 * the recent-incident sync keeps, per incident id, the gated line with the
-  largest (snapshot_date, snapshot_line). That is a streaming ``max_by``
-  aggregation: Spark keeps one row per id in its checkpointed state store,
-  so replayed files, restarts and out-of-order dates all converge to the
-  same table;
+  largest (snapshot_date, snapshot_line). Each micro-batch is reduced to one
+  row per id and handed to the table, which keeps the later row. The stream
+  holds no state of its own, however many ids there have been, and replayed
+  files, restarts and out-of-order dates all converge to the same table;
 * the quality stream keeps per (snapshot_date, incident_id) line counters in
   state; the per-date report, including "first seen" incidents, is a batch
   query over the resulting keyed table and so does not depend on the order
   files arrive in.
 
-Both sinks are keyed Parquet tables written by ``foreachBatch``: every
-micro-batch writes a complete new version folder (``v=<number>``) and the
-newest finished version is the table. Of the stored and the new row of a key
-the later one wins, so a batch that is retried, or that a stream with a lost
-checkpoint delivers again, changes nothing.
+Both sinks are layered keyed tables written by ``foreachBatch``: a micro-batch
+adds its own rows and the later row of a key wins, so a batch that is retried,
+or that a stream with a lost checkpoint delivers again, changes nothing.
 """
 
 from __future__ import annotations
@@ -28,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.dates import with_incident_timestamp
 from blotter.functions.text import normalize_text
+from blotter.sources.layered import LayeredTable
 from blotter.sources.tables import SNAPSHOT_SCHEMA
 
 RECENT_COLUMNS = ["id", "date", "category", "stat", "street", "city", "zip", "lat", "lng"]
@@ -43,58 +42,6 @@ def read_snapshot_stream(spark: SparkSession, landing: str, files_per_trigger: i
     return reader.parquet(landing)
 
 
-# ---------------------------------------------------------------------------
-# Versioned keyed tables.
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def finished_versions(spark: SparkSession, table: str) -> list[int]:
-    """Numbers of the table's completely written versions, ascending."""
-    fs, root = _fs(spark, table)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_current(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The newest finished version of a versioned table (empty if none)."""
-    versions = finished_versions(spark, table)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/v={versions[-1]}")
-
-
-def next_version(spark: SparkSession, table: str) -> int:
-    """A number above all versions present, finished or not."""
-    fs, root = _fs(spark, table)
-    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
-    return max((int(n[2:]) for n in names if n.startswith("v=")), default=-1) + 1
-
-
-def upsert_version(spark: SparkSession, table: str, changed: DataFrame, keys: list[str], order: list[str],
-                   schema: str) -> None:
-    """Write a new version: per key, the row with the largest ``order`` among the current version and ``changed``.
-
-    The batch is always read to its end, as the stream's state is only
-    committed then.
-    """
-    current = read_current(spark, table, schema)
-    values = [c for c in current.columns if c not in keys]
-    latest = current.unionByName(changed.select(*current.columns)).groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.struct(*order)).alias("_row"))
-    latest.select(*keys, "_row.*").select(*current.columns).write.parquet(f"{table}/v={next_version(spark, table)}")
-
-
 # ---------------------------------------------------------------------------
 # Recent-incident sync.
 
@@ -105,11 +52,7 @@ RECENT_STATE_SCHEMA = (
 
 
 def latest_deliveries(snapshot: DataFrame) -> DataFrame:
-    """Per incident id, the gated line with the largest (snapshot_date, snapshot_line).
-
-    Works on a batch or a streaming frame; on a stream it is a stateful
-    aggregation with one state row per id.
-    """
+    """Per incident id, the gated line with the largest (snapshot_date, snapshot_line)."""
     text = snapshot.withColumns({c: normalize_text(c) for c in RECENT_TEXT})
     gated = text.where(F.col("city").isNotNull() & (F.col("city") != ""))
     dated = with_incident_timestamp(gated, "incident_date", out="_ts", iso_fallback=True)
@@ -126,22 +69,26 @@ def latest_deliveries(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def recent_table(spark: SparkSession, table: str) -> LayeredTable:
+    return LayeredTable(spark, table, RECENT_STATE_SCHEMA, ["id"], ["snapshot_date", "snapshot_line"])
+
+
 def sync_recent_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
                        files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the sync of new snapshot files into the versioned recent-incident table."""
-    latest = latest_deliveries(read_snapshot_stream(spark, landing, files_per_trigger))
+    """Start the sync of new snapshot files into the recent-incident table."""
+    lines = read_snapshot_stream(spark, landing, files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(spark, table, batch, ["id"], ["snapshot_date", "snapshot_line"], RECENT_STATE_SCHEMA)
+        recent_table(spark, table).upsert(latest_deliveries(batch))
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def recent_incidents(spark: SparkSession, table: str) -> DataFrame:
     """The current recent-incident table, one row per incident id."""
-    return read_current(spark, table, RECENT_STATE_SCHEMA).select(*RECENT_COLUMNS)
+    return recent_table(spark, table).read().select(*RECENT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -158,13 +105,17 @@ def line_counters(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def counter_table(spark: SparkSession, table: str) -> LayeredTable:
+    return LayeredTable(spark, table, PAIR_STATE_SCHEMA, ["snapshot_date", "incident_id"], ["lines"])
+
+
 def snapshot_quality_stream_query(spark: SparkSession, landing: str, table: str, checkpoint: str,
                                   files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the stream keeping per (date, incident) counters in a versioned table."""
+    """Start the stream keeping per (date, incident) counters in a keyed table."""
     counters = line_counters(read_snapshot_stream(spark, landing, files_per_trigger))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(spark, table, batch, ["snapshot_date", "incident_id"], ["lines"], PAIR_STATE_SCHEMA)
+        counter_table(spark, table).upsert(batch)
 
     return (
         counters.writeStream.outputMode("update").foreachBatch(upsert)
@@ -185,4 +136,4 @@ def quality_report(pairs: DataFrame) -> DataFrame:
 
 
 def snapshot_quality(spark: SparkSession, table: str) -> DataFrame:
-    return quality_report(read_current(spark, table, PAIR_STATE_SCHEMA))
+    return quality_report(counter_table(spark, table).read())

@@ -66,13 +66,6 @@ def test_stream_survives_crash_lost_checkpoint_and_late_delivery(spark, tmp_path
     assert sync(f"{tmp_path}/c3") == sync(first) == [("i1", "new town")]
 
 
-def test_upsert_keeps_the_later_row(spark, tmp_path):
-    schema = "k int, v string, at int"
-    for rows in ([(1, "b", 2)], [(1, "a", 1), (2, "x", 1)], [(2, "y", 3)]):
-        recent.upsert_version(spark, f"{tmp_path}/t", spark.createDataFrame(rows, schema), ["k"], ["at"], schema)
-    assert sorted(map(tuple, recent.read_current(spark, f"{tmp_path}/t", schema).collect())) == [(1, "b", 2), (2, "y", 3)]
-
-
 def test_term_pairs_of_incidents_without_category(spark):
     tokens = [(1, None, 3, 10, 0, "car", "cars"), (1, None, 3, 10, 1, "lock", "locks"), (1, "theft", 2, 5, 0, "car", "car")]
     frame = spark.createDataFrame(tokens, "stat int, category string, n long, first_record long, pos int, term string, word string")
