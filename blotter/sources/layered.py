@@ -125,8 +125,8 @@ class LayeredTable:
             self._commit(layers[:keep] + [added])
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit([self._write_layer(self._latest(self._typed(rows)))])
+        """Make ``rows``, which must have one row per key, the whole table."""
+        self._commit([self._write_layer(self._typed(rows))])
 
     def unused(self, kept_versions: int = 2) -> list[str]:
         """Paths of layers that none of the newest manifests names: superseded, or left by a job that stopped."""
