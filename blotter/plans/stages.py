@@ -6,16 +6,20 @@ and state of the input folder (files landed or replaced later make a new
 state), written as Parquet under the shared checkpoint folder, and
 read back by later jobs. Reading a written table also cuts the lineage, so a
 lost executor recomputes from the stage files rather than from the raw scan.
+
+Results that take long, such as tuned models, outlive the application:
+``written_once`` finds what an earlier run finished and does only the rest.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.session import fresh_dir
+from blotter.session import checkpoint_root, fresh_dir
 
 _WRITTEN: dict[tuple[str, ...], str] = {}
 
@@ -55,3 +59,29 @@ def stage(
 def stage_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """Where a stage was written in this application, if it was."""
     return _WRITTEN.get(_key(spark, data_dir, name))
+
+
+def lasting_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A folder for results of ``data_dir`` as it is now, the same for every application that shares the checkpoint folder."""
+    state = f"{data_dir.rstrip('/')}:{input_state(spark, data_dir)}"
+    return f"{checkpoint_root(spark)}/blotter/lasting/{uuid.uuid5(uuid.NAMESPACE_URL, state).hex}/{name}"
+
+
+def written_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """A path under ``folder`` that ``write`` filled to its end, now or before.
+
+    Each attempt gets a path of its own and a mark when it is done, so what a
+    stopped run left behind is never taken for a result.
+    """
+    def target(path: str):
+        return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+    root = target(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for attempt in sorted(str(s.getPath().getName()) for s in fs.listStatus(root)) if fs.exists(root) else []:
+        if fs.exists(target(f"{folder}/{attempt}/_DONE")):
+            return f"{folder}/{attempt}"
+    path = f"{folder}/{uuid.uuid4().hex[:12]}"
+    write(path)
+    fs.create(target(f"{path}/_DONE"), False).close()
+    return path
