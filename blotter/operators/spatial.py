@@ -1,11 +1,19 @@
 """Point-in-polygon matching of points to postal-area shapes.
 
 Spark has no spatial join, and a bare containment predicate plans as a nested
-loop. Here every shape is copied to the grid cells its bounding box covers and
-the shapes of one cell are gathered into one candidate array, so each point
-equi-joins to exactly one row (its cell) and is tested against that cell's few
-candidates with an even-odd ray count written as higher-order functions. The
-point side is never shuffled by point and no pairs are emitted.
+loop. Here a grid is laid over the shapes, and each point equi-joins to the one
+row of its cell. That row holds, for every shape that reaches into the cell, no
+more than what decides there: a ray from the point towards larger longitudes
+crosses the outline an odd number of times if the point is inside, and
+
+* edges left of the cell are never crossed,
+* edges in the cell's reach are kept and tested,
+* edges right of the cell are crossed if the point's latitude is between those
+  of their ends. Where such edges follow each other, the ends between them
+  cancel out, and ends above or below the cell count the same for all its
+  points. Only a parity and the few latitudes inside the cell's band remain.
+
+So a cell deep inside a shape holds one flag, however long the outline is.
 """
 
 from __future__ import annotations
@@ -13,81 +21,78 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.util import broadcast_if_bounded
+from blotter.session import fresh_dir
 
 DEFAULT_CELL_DEGREES = 0.05
+#: The index is sent to every task only up to this estimated size.
+MAX_BROADCAST_BYTES = 256 << 20
+_EDGE = ["ax", "ay", "bx", "by"]
 
 
-def _edges(ring: Column):
-    n = F.size(ring)
-    return F.slice(ring, 1, n - 1), F.slice(ring, 2, n - 1)
+def shape_edges(shapes: DataFrame) -> DataFrame:
+    """One row per edge of every ring: ``geoid`` and the ends (ax, ay) and (bx, by) as longitude and latitude."""
+    rings = shapes.select("geoid", F.explode("rings").alias("ring")).where(F.size("ring") > 1)
+    n = F.size("ring")
+    edges = F.zip_with(F.slice("ring", 1, n - 1), F.slice("ring", 2, n - 1), lambda a, b: F.struct(
+        a["lng"].alias("ax"), a["lat"].alias("ay"), b["lng"].alias("bx"), b["lat"].alias("by")))
+    return rings.select("geoid", F.inline(edges))
 
 
-def _ring_crossings(ring: Column, px: Column, py: Column) -> Column:
-    """Edges of a closed ring crossed by the ray from (px, py) towards +lng."""
-    starts, ends = _edges(ring)
+def cell_index(shapes: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """Per grid cell (``cx``, ``cy``) the shapes that may hold a point of it.
 
-    def crosses(a, b):
-        straddle = (a["lat"] > py) != (b["lat"] > py)
-        cross = (b["lng"] - a["lng"]) * (py - a["lat"]) - (px - a["lng"]) * (b["lat"] - a["lat"])
-        return straddle & ((cross > 0) == (b["lat"] > a["lat"]))
+    ``candidates`` is an array of ``geoid``, ``odd`` (whether all points of the
+    cell have an odd number of crossings from the start), ``turns`` (latitudes
+    above which there is one more) and ``edges`` (to be tested).
+    """
+    def row(c: str) -> Column:
+        return F.floor(F.col(c) / cell)
 
-    return F.size(F.filter(F.zip_with(starts, ends, crosses), lambda x: x))
+    edges = shape_edges(shapes)
+    west = edges.groupBy("geoid").agg(F.min(F.floor(F.least("ax", "bx") / cell)).alias("_west"))
+    placed = edges.join(west, "geoid").withColumns({
+        "_from": F.floor(F.least("ax", "bx") / cell), "_to": F.floor(F.greatest("ax", "bx") / cell)})
+    banded = placed.withColumn("cy", F.explode(F.sequence(F.least(row("ay"), row("by")), F.greatest(row("ay"), row("by")))))
+    key = ["cx", "cy", "geoid"]
+    near = (banded.withColumn("cx", F.explode(F.sequence("_from", "_to"))).groupBy(*key)
+            .agg(F.collect_list(F.struct(*_EDGE)).alias("edges")))
 
+    # Ends of the edges right of a cell. One that an even number of such edges share makes no difference.
+    right = banded.where(F.col("_from") > F.col("_west")).withColumn(
+        "cx", F.explode(F.sequence(F.col("_west"), F.col("_from") - 1)))
+    ends = right.select(*key, F.explode(F.array("ay", "by")).alias("lat")).withColumn("_row", row("lat"))
+    ends = ends.where(F.col("_row") >= F.col("cy")).withColumn("lat", F.when(F.col("_row") == F.col("cy"), F.col("lat")))
+    odd_ends = ends.groupBy(*key, "lat").agg(F.count("*").alias("_n")).where(F.col("_n") % 2 == 1)
+    turns = odd_ends.groupBy(*key).agg(F.count_if(F.col("lat").isNull()).alias("_above"), F.collect_list("lat").alias("turns"))
 
-def _ring_touches(ring: Column, px: Column, py: Column) -> Column:
-    """True when (px, py) lies on an edge or vertex of the ring."""
-    starts, ends = _edges(ring)
+    both = near.join(turns, key, "full_outer")
+    none = F.array().cast("array<double>")
+    entry = F.struct("geoid", (F.coalesce("_above", F.lit(0)) % 2 == 1).alias("odd"), F.coalesce("turns", none).alias("turns"),
+                     F.coalesce("edges", F.array().cast("array<struct<ax: double, ay: double, bx: double, by: double>>")).alias("edges"))
+    return both.groupBy("cx", "cy").agg(F.collect_list(entry).alias("candidates"))
 
-    def on_edge(a, b):
-        cross = (b["lng"] - a["lng"]) * (py - a["lat"]) - (px - a["lng"]) * (b["lat"] - a["lat"])
-        return (
-            (cross == 0)
-            & (px >= F.least(a["lng"], b["lng"]))
-            & (px <= F.greatest(a["lng"], b["lng"]))
-            & (py >= F.least(a["lat"], b["lat"]))
-            & (py <= F.greatest(a["lat"], b["lat"]))
-        )
 
-    return F.exists(F.zip_with(starts, ends, on_edge), lambda x: x)
+def index_bytes(cells: DataFrame) -> int:
+    """The index's size in memory, estimated from its numbers of cells, shapes, latitudes and edges."""
+    shapes = F.aggregate("candidates", F.lit(0).cast("long"), lambda total, c: total + 100 + 8 * F.size(c["turns"]) + 56 * F.size(c["edges"]))
+    return cells.agg(F.sum(shapes + 64)).first()[0] or 0
 
 
-def strictly_inside(rings: Column, px: Column, py: Column) -> Column:
-    """Even-odd containment over all rings; points on any edge are outside."""
-    crossings = F.aggregate(rings, F.lit(0), lambda acc, r: acc + _ring_crossings(r, px, py))
-    touches = F.exists(rings, lambda r: _ring_touches(r, px, py))
-    return ((crossings % 2) == 1) & ~touches
+def strictly_inside(candidate: Column, px: Column, py: Column) -> Column:
+    """Whether a point of the cell is inside the shape; points on an edge or corner are outside."""
+    def side(e: Column) -> Column:
+        return (e["bx"] - e["ax"]) * (py - e["ay"]) - (px - e["ax"]) * (e["by"] - e["ay"])
 
+    def crossed(e: Column) -> Column:
+        return ((e["ay"] > py) != (e["by"] > py)) & ((side(e) > 0) == (e["by"] > e["ay"]))
 
-def shape_cells(shapes: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """Grid cells covered by each shape's bounding box, with the shapes per cell.
+    def touched(e: Column) -> Column:
+        return ((side(e) == 0) & px.between(F.least(e["ax"], e["bx"]), F.greatest(e["ax"], e["bx"]))
+                & py.between(F.least(e["ay"], e["by"]), F.greatest(e["ay"], e["by"])))
 
-    Input: ``geoid``, ``rings``. Output: ``cx``, ``cy`` and ``candidates``, an
-    array of struct<geoid, rings, min/max lng/lat>.
-    """
-    pts = F.flatten(F.col("rings"))
-    boxed = shapes.select(
-        "geoid",
-        "rings",
-        F.array_min(F.transform(pts, lambda p: p["lng"])).alias("min_lng"),
-        F.array_max(F.transform(pts, lambda p: p["lng"])).alias("max_lng"),
-        F.array_min(F.transform(pts, lambda p: p["lat"])).alias("min_lat"),
-        F.array_max(F.transform(pts, lambda p: p["lat"])).alias("max_lat"),
-    ).where(F.col("min_lng").isNotNull())
-    cells = boxed.select(
-        "*",
-        F.explode(
-            F.sequence(F.floor(F.col("min_lng") / cell), F.floor(F.col("max_lng") / cell))
-        ).alias("cx"),
-    ).select(
-        "*",
-        F.explode(
-            F.sequence(F.floor(F.col("min_lat") / cell), F.floor(F.col("max_lat") / cell))
-        ).alias("cy"),
-    )
-    return cells.groupBy("cx", "cy").agg(
-        F.collect_list(F.struct("geoid", "rings", "min_lng", "max_lng", "min_lat", "max_lat")).alias("candidates")
-    )
+    crossings = (candidate["odd"].cast("int") + F.size(F.filter(candidate["turns"], lambda lat: lat > py))
+                 + F.size(F.filter(candidate["edges"], crossed)))
+    return (crossings % 2 == 1) & ~F.exists(candidate["edges"], touched)
 
 
 def match_points_to_shapes(
@@ -96,18 +101,22 @@ def match_points_to_shapes(
     lng: str = "lng",
     lat: str = "lat",
     cell: float = DEFAULT_CELL_DEGREES,
-    max_broadcast_cells: int = 2_000_000,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     only: Column | None = None,
 ) -> DataFrame:
     """Add ``matched_geoids``: the shapes strictly containing each point.
 
     Rows whose point is NULL, or lies in no covered cell, get an empty array;
     with ``only``, rows where it is not true are not tested (their cell key is
-    NULL, so they pass the join untouched). The per-cell candidate table is
-    broadcast only after its size is checked; beyond the bound it is joined by
-    a shuffle on the cell key instead.
+    NULL, so they pass the join untouched). The index is written once and
+    broadcast if its estimated size allows; otherwise both sides are shuffled
+    by cell.
     """
-    cells = broadcast_if_bounded(shape_cells(shapes, cell), max_broadcast_cells)
+    path = fresh_dir(points.sparkSession, "cell_index")
+    cell_index(shapes, cell).write.parquet(path)
+    cells = points.sparkSession.read.parquet(path)
+    if index_bytes(cells) <= max_broadcast_bytes:
+        cells = F.broadcast(cells)
     px, py = F.col(lng), F.col(lat)
     cx, cy = F.floor(px / cell), F.floor(py / cell)
     if only is not None:
@@ -118,10 +127,5 @@ def match_points_to_shapes(
         on=["_cx", "_cy"],
         how="left",
     )
-
-    def hit(c):
-        in_box = (px > c["min_lng"]) & (px < c["max_lng"]) & (py > c["min_lat"]) & (py < c["max_lat"])
-        return in_box & strictly_inside(c["rings"], px, py)
-
-    matched = F.transform(F.filter(F.coalesce(F.col("candidates"), F.array()), hit), lambda c: c["geoid"])
-    return joined.withColumn("matched_geoids", matched).drop("_cx", "_cy", "candidates")
+    hits = F.filter(F.coalesce(F.col("candidates"), F.array()), lambda c: strictly_inside(c, px, py))
+    return joined.withColumn("matched_geoids", F.transform(hits, lambda c: c["geoid"])).drop("_cx", "_cy", "candidates")

@@ -139,7 +139,7 @@ def audit_report(raw: DataFrame, polygons: DataFrame, directory: DataFrame) -> D
         F.count_if(p1).alias("_n1"),
         F.count_if(p1 & (F.col("year") <= MIN_YEAR_EXCLUSIVE)).alias("_old"),
         F.count_if(p1 & F.col("_unloc")).alias("_unloc"),
-        F.count_if(p1 & ~F.col("_zip_ok")).alias("_nozip"),
+        F.count_if(p2 & ~F.col("_zip_ok")).alias("_nozip"),
         F.count_if(p2).alias("_n2"),
         F.count_if(p2 & (hour == -1)).alias("_unknown"),
         F.count_if(p2 & (hour == 0)).alias("_midnight"),
@@ -156,7 +156,7 @@ def audit_report(raw: DataFrame, polygons: DataFrame, directory: DataFrame) -> D
         "file_year", "rows", "unparsed", "categories",
         pct("_old", "_n1").alias("pct_old_year"),
         F.when(has_points, pct("_unloc", "_n1")).alias("pct_unlocatable"),
-        pct("_nozip", "_n1").alias("pct_no_zip"),
+        pct("_nozip", "_n2").alias("pct_no_zip"),
         pct("_unknown", "_n2").alias("pct_unknown_hour"),
         pct("_midnight", "_n2").alias("pct_midnight"),
         pct("_noon", "_n2").alias("pct_noon"),

@@ -54,3 +54,13 @@ def test_audit_counts(spark, small_dir):
         assert line["pct_old_year"] == percent([d for d in dated if d["year"] <= 2000], dated)
         for name, hour in (("pct_unknown_hour", -1), ("pct_midnight", 0), ("pct_noon", 12)):
             assert line[name] == percent([d for d in recent if d["hour"] == hour], recent)
+
+
+def test_audit_counts_missing_zips_after_2000_only(spark, small_dir):
+    # Made up: one line of the year 2000 without a ZIP among lines of later years.
+    lines = [("1/1/2000", None), ("1/1/2005", "90001"), ("1/2/2005", None), ("1/3/2005", "90001"), ("1/4/2005", "90001")]
+    raw = spark.createDataFrame([(i, 2005, "theft", date, "N", zip_code, None, None) for i, (date, zip_code) in enumerate(lines)],
+                                "record_id long, file_year int, category string, incident_date string, deleted string, zip string, "
+                                "x_coordinate double, y_coordinate double")
+    report = cleaning.audit_report(raw, tables.zip_polygons(spark, small_dir), tables.zip_directory(spark, small_dir)).first()
+    assert (report["pct_old_year"], report["pct_no_zip"]) == (20, 25)
