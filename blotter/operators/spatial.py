@@ -21,21 +21,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.session import fresh_dir
-
 DEFAULT_CELL_DEGREES = 0.05
 #: The index is sent to every task only up to this estimated size.
 MAX_BROADCAST_BYTES = 256 << 20
-_EDGE = ["ax", "ay", "bx", "by"]
+_EDGE = "struct<ax: double, ay: double, bx: double, by: double>"
+
 
+def _outlines(shapes: DataFrame, cell: float) -> DataFrame:
+    """One row per edge (ax, ay)-(bx, by) of the closed rings, with the columns it reaches over and where the next begins."""
+    def edge(a: Column, b: Column) -> Column:
+        return F.struct(a["lng"].alias("ax"), a["lat"].alias("ay"), b["lng"].alias("bx"), b["lat"].alias("by"),
+                        F.floor(F.least(a["lng"], b["lng"]) / cell).alias("first"), F.floor(F.greatest(a["lng"], b["lng"]) / cell).alias("last"))
 
-def shape_edges(shapes: DataFrame) -> DataFrame:
-    """One row per edge of every ring: ``geoid`` and the ends (ax, ay) and (bx, by) as longitude and latitude."""
-    rings = shapes.select("geoid", F.explode("rings").alias("ring")).where(F.size("ring") > 1)
-    n = F.size("ring")
-    edges = F.zip_with(F.slice("ring", 1, n - 1), F.slice("ring", 2, n - 1), lambda a, b: F.struct(
-        a["lng"].alias("ax"), a["lat"].alias("ay"), b["lng"].alias("bx"), b["lat"].alias("by")))
-    return rings.select("geoid", F.inline(edges))
+    south = F.floor(F.array_min(F.transform(F.flatten("rings"), lambda p: p["lat"])) / cell)
+    rings = shapes.select("geoid", south.alias("south"), F.explode("rings").alias("ring")).where(F.size("ring") > 1)
+    n = F.size("ring") - 1
+    edges = rings.select("geoid", "south", F.zip_with(F.slice("ring", 1, n), F.slice("ring", 2, n), edge).alias("edges"))
+    after = F.concat(F.slice("edges", 2, F.size("edges") - 1), F.slice("edges", 1, 1))
+    return edges.select("geoid", "south", F.inline(F.arrays_zip("edges", after.alias("after")))).select(
+        "geoid", "south", "edges.*", F.col("after.first").alias("next_first"))
 
 
 def cell_index(shapes: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
@@ -43,33 +47,26 @@ def cell_index(shapes: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFra
 
     ``candidates`` is an array of ``geoid``, ``odd`` (whether all points of the
     cell have an odd number of crossings from the start), ``turns`` (latitudes
-    above which there is one more) and ``edges`` (to be tested).
+    below which there is one more) and ``edges`` (to be tested).
     """
-    def row(c: str) -> Column:
-        return F.floor(F.col(c) / cell)
-
-    edges = shape_edges(shapes)
-    west = edges.groupBy("geoid").agg(F.min(F.floor(F.least("ax", "bx") / cell)).alias("_west"))
-    placed = edges.join(west, "geoid").withColumns({
-        "_from": F.floor(F.least("ax", "bx") / cell), "_to": F.floor(F.greatest("ax", "bx") / cell)})
-    banded = placed.withColumn("cy", F.explode(F.sequence(F.least(row("ay"), row("by")), F.greatest(row("ay"), row("by")))))
-    key = ["cx", "cy", "geoid"]
-    near = (banded.withColumn("cx", F.explode(F.sequence("_from", "_to"))).groupBy(*key)
-            .agg(F.collect_list(F.struct(*_EDGE)).alias("edges")))
-
-    # Ends of the edges right of a cell. One that an even number of such edges share makes no difference.
-    right = banded.where(F.col("_from") > F.col("_west")).withColumn(
-        "cx", F.explode(F.sequence(F.col("_west"), F.col("_from") - 1)))
-    ends = right.select(*key, F.explode(F.array("ay", "by")).alias("lat")).withColumn("_row", row("lat"))
-    ends = ends.where(F.col("_row") >= F.col("cy")).withColumn("lat", F.when(F.col("_row") == F.col("cy"), F.col("lat")))
-    odd_ends = ends.groupBy(*key, "lat").agg(F.count("*").alias("_n")).where(F.col("_n") % 2 == 1)
-    turns = odd_ends.groupBy(*key).agg(F.count_if(F.col("lat").isNull()).alias("_above"), F.collect_list("lat").alias("turns"))
-
-    both = near.join(turns, key, "full_outer")
-    none = F.array().cast("array<double>")
-    entry = F.struct("geoid", (F.coalesce("_above", F.lit(0)) % 2 == 1).alias("odd"), F.coalesce("turns", none).alias("turns"),
-                     F.coalesce("edges", F.array().cast("array<struct<ax: double, ay: double, bx: double, by: double>>")).alias("edges"))
-    return both.groupBy("cx", "cy").agg(F.collect_list(entry).alias("candidates"))
+    def steps(a: Column, b: Column) -> Column:
+        return F.explode(F.sequence(a, b))
+
+    outlines = _outlines(shapes, cell)
+    a_row, b_row = F.floor(F.col("ay") / cell), F.floor(F.col("by") / cell)
+    near = (outlines.withColumn("cx", steps(F.col("first"), F.col("last")))
+            .select("cx", steps(F.least(a_row, b_row), F.greatest(a_row, b_row)).alias("cy"), "geoid",
+                    F.struct("ax", "ay", "bx", "by").alias("edge"), F.lit(None).cast("double").alias("turn"), F.lit(0).alias("above")))
+    # A corner counts where one of its two edges lies right of the cell and the other doesn't, for all points below it.
+    corners = outlines.where(F.col("first") != F.col("next_first")).withColumns({
+        "cx": steps(F.least("first", "next_first"), F.greatest("first", "next_first") - 1)}).withColumn("cy", steps(F.col("south"), b_row))
+    ends = corners.select("cx", "cy", "geoid", F.lit(None).cast(_EDGE).alias("edge"), F.when(b_row == F.col("cy"), F.col("by")).alias("turn"),
+                          (b_row > F.col("cy")).cast("int").alias("above"))
+    # Dealt by cell once; both groupings keep to that.
+    per_shape = near.unionByName(ends).repartition("cx", "cy").groupBy("cx", "cy", "geoid").agg(
+        (F.sum("above") % 2 == 1).alias("odd"), F.collect_list("turn").alias("turns"), F.collect_list("edge").alias("edges"))
+    reached = per_shape.where(F.col("odd") | (F.size("turns") > 0) | (F.size("edges") > 0))
+    return reached.groupBy("cx", "cy").agg(F.collect_list(F.struct("geoid", "odd", "turns", "edges")).alias("candidates"))
 
 
 def index_bytes(cells: DataFrame) -> int:
@@ -108,13 +105,10 @@ def match_points_to_shapes(
 
     Rows whose point is NULL, or lies in no covered cell, get an empty array;
     with ``only``, rows where it is not true are not tested (their cell key is
-    NULL, so they pass the join untouched). The index is written once and
-    broadcast if its estimated size allows; otherwise both sides are shuffled
-    by cell.
+    NULL, so they pass the join untouched). The index is broadcast if its
+    estimated size allows; otherwise both sides are shuffled by cell.
     """
-    path = fresh_dir(points.sparkSession, "cell_index")
-    cell_index(shapes, cell).write.parquet(path)
-    cells = points.sparkSession.read.parquet(path)
+    cells = cell_index(shapes, cell)
     if index_bytes(cells) <= max_broadcast_bytes:
         cells = F.broadcast(cells)
     px, py = F.col(lng), F.col(lat)
