@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.plans.cleaning import clean_table
+from blotter.plans.cleaning import PLACEHOLDER_ID, clean_table
 
-PLACEHOLDER_ID = "000-00000-0000"
 #: The first week with a full year of records before it; a Monday.
 FIRST_WEEK = "2006-01-02"
 WEEKS = 52

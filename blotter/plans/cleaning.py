@@ -53,6 +53,9 @@ COUNTY_LNG = (-119.0, -116.0)
 COUNTY_LAT = (32.0, 35.0)
 MIN_YEAR_EXCLUSIVE = 2000
 
+#: The id of lines that were filed without one.
+PLACEHOLDER_ID = "000-00000-0000"
+
 TEXT_COLUMNS = [
     "incident_id", "incident_date", "incident_reported_date", "category", "stat_desc", "address", "city",
     "zip", "reporting_district", "source_seq", "gang_related", "deleted",
@@ -255,16 +258,17 @@ def repair_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_incident_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole cleaning job: write the clean table by file year and its audit.
+    """Whole cleaning job: the clean table, written by file year, and its audit.
 
-    Returns the clean table read back from the written files.
+    Without ``out_dir``, the run's own clean table is the result and is not
+    written a second time.
     """
-    out_dir = out_dir or fresh_dir(spark, "clean_incident_archive")
-    raw = tables.archive(spark, data_dir)
-    polygons, directory = tables.zip_polygons(spark, data_dir), tables.zip_directory(spark, data_dir)
     clean = clean_table(spark, data_dir)
+    audit_archive_report(spark, data_dir).write.mode("overwrite").parquet(
+        f"{out_dir}/audit" if out_dir else fresh_dir(spark, "clean_incident_archive_audit"))
+    if out_dir is None:
+        return clean
     clean.write.mode("overwrite").partitionBy("file_year").parquet(f"{out_dir}/incidents")
-    audit_report(raw, polygons, directory).write.mode("overwrite").parquet(f"{out_dir}/audit")
     return spark.read.parquet(f"{out_dir}/incidents").select(*CLEAN_COLUMNS)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import with_date_parts
 from blotter.functions.text import normalize_text
-from blotter.plans.alerts import PLACEHOLDER_ID
+from blotter.plans.cleaning import PLACEHOLDER_ID
 from blotter.session import fresh_dir
 from blotter.sources import tables
 from blotter.sources.layered import LayeredTable

@@ -16,8 +16,7 @@ from blotter.functions.geo import normalize_zip
 from blotter.functions.text import short_category, title_case_city
 from blotter.operators.location import centroid_lookup, latest_usable_reply, zip_lookup
 from blotter.operators.util import broadcast_if_bounded, keep_unless
-from blotter.plans.alerts import PLACEHOLDER_ID
-from blotter.plans.cleaning import EXCLUDED_RAW_CATEGORIES
+from blotter.plans.cleaning import EXCLUDED_RAW_CATEGORIES, PLACEHOLDER_ID
 from blotter.plans.serving import AS_OF, MAX_DIRECTORY_ROWS, curate, import_gate, serving_facts
 from blotter.plans.taxonomy import serving_taxonomy_table
 from blotter.session import fresh_dir

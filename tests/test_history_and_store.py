@@ -7,8 +7,8 @@ import json
 import random
 
 from blotter.plans import history, store
-from blotter.plans.alerts import PLACEHOLDER_ID
-from blotter.plans.serving import serving_facts
+from blotter.plans.cleaning import PLACEHOLDER_ID
+from blotter.plans.serving import build_serving_facts, serving_facts
 from blotter.sources import tables
 from blotter.streaming.recent import latest_deliveries
 
@@ -114,3 +114,12 @@ def test_store_holds_both_feeds_once(spark, small_dir):
     assert {r["id"] for r in rows if r["source"] == "archive"} == archived
     assert {r["id"] for r in rows if r["source"] == "recent"} <= delivered - archived
     assert {r["source"] for r in rows} == {"archive", "recent"}
+
+
+def test_published_facts_are_replaced_at_once(spark, small_dir, tmp_path):
+    first = build_serving_facts(spark, small_dir, str(tmp_path))
+    before = first.count()
+    later = build_serving_facts(spark, small_dir, str(tmp_path), as_of="2016-01-01")
+    # The year of the later date is left out, and a reader that began before still has its table.
+    assert later.where("year(date) = 2016").count() == 0 < first.where("year(date) = 2016").count()
+    assert first.count() == before == build_serving_facts(spark, small_dir).count()
