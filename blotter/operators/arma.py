@@ -7,9 +7,9 @@ forms for given coefficients. After a while the expected deviation no longer
 changes, and the errors follow from a short recursion.
 
 Coefficients are searched as partial correlations between -1 and 1, which are
-exactly the stationary and invertible models. All orders are fitted side by
-side: their coefficients, and those slightly changed to see the slope, are rows
-of one array that goes through the filter once.
+exactly the stationary and invertible models. Orders are fitted side by side:
+their coefficients, and those slightly changed to see the slope, are rows of one
+array that goes through the filter once.
 """
 
 from __future__ import annotations
@@ -99,22 +99,44 @@ def log_likelihood(errors: np.ndarray) -> np.ndarray:
     return -0.5 * n * (np.log(2 * np.pi * (errors ** 2).sum(axis=1) / n) + 1)
 
 
-def _sample_partials(z: np.ndarray, count: int) -> np.ndarray:
-    """Partial autocorrelations of the sample, by the Durbin-Levinson recursion."""
-    z = z - z.mean()
-    r = np.array([(z[: len(z) - k] * z[k:]).sum() for k in range(count + 1)])
-    out, phi = np.zeros(count), np.zeros(0)
-    for k in range(count):
-        out[k] = (r[k + 1] - phi @ r[k: 0: -1]) / (r[0] - phi @ r[1: k + 1])
-        phi = np.append(phi - out[k] * phi[::-1], out[k])
+def to_partials(coefficients: np.ndarray, most: float = 0.97) -> np.ndarray:
+    """Partial autocorrelations of an autoregression, each cut to ``most`` so that it is stationary."""
+    rest, out = coefficients.copy(), np.zeros(len(coefficients))
+    for k in range(len(rest) - 1, -1, -1):
+        out[k] = np.clip(rest[k], -most, most)
+        rest = (rest[:k] + out[k] * rest[:k][::-1]) / (1 - out[k] ** 2)
     return out
 
 
+def regressed(z: np.ndarray, orders: list[tuple[int, int]], long: int = 20) -> np.ndarray:
+    """First estimates by regression on past values and past shocks, as partial correlations (AR, then MA) per order.
+
+    The shocks are the errors of a long autoregression.
+    """
+    p, q = max(p for p, _ in orders), max(q for _, q in orders)
+    lags = [z[long - i: len(z) - i] for i in range(long + 1)]
+    past, target = np.column_stack([np.ones(len(lags[0])), *lags[1:]]), lags[0]
+    shocks = target - past @ np.linalg.lstsq(past, target, rcond=None)[0]
+    columns = np.column_stack([past[q:, : p + 1], *(shocks[q - j: len(shocks) - j] for j in range(1, q + 1))])
+    square, product = columns.T @ columns, columns.T @ target[q:]
+    out = np.zeros((len(orders), p + q))
+    for i, (a, b) in enumerate(orders):
+        at = [0, *range(1, a + 1), *range(p + 1, p + 1 + b)]
+        found = np.linalg.lstsq(square[np.ix_(at, at)], product[at], rcond=None)[0]
+        out[i, :a], out[i, p: p + b] = to_partials(found[1: a + 1]), to_partials(-found[a + 1:])
+    return out
+
+
+def likelihoods(z: np.ndarray, partials: np.ndarray, p: int) -> np.ndarray:
+    """Log likelihood per row of partial correlations, the first ``p`` of which are of the AR part."""
+    return log_likelihood(scaled_errors(z, from_partials(partials[:, :p]), -from_partials(partials[:, p:])))
+
+
 def fit_orders(z: np.ndarray, orders: list[tuple[int, int]], steps: int = 12) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Log likelihood and coefficients (AR, MA) of the best model found for each (p, q), by damped Gauss-Newton steps.
 
-    An order starts from the sample's own partial correlations, and a second
-    time from the best smaller order, so a larger one is never worse.
+    An order starts from its regression, and a second time from the best smaller
+    one if that is likelier, so a larger order is never worse.
     """
     p, q = max(p for p, _ in orders), max(q for _, q in orders)
     used = np.array([[i < a for i in range(p)] + [i < b for i in range(q)] for a, b in orders])
@@ -150,9 +172,7 @@ def fit_orders(z: np.ndarray, orders: list[tuple[int, int]], steps: int = 12) ->
             live = live[np.where(better, gained > 1e-6, damping[live] < 1e3)]
         return values, (at ** 2).sum(axis=1)
 
-    own = np.arctanh(np.clip(np.append(_sample_partials(z, p), np.zeros(q)), -0.95, 0.95))
-    own[p:] = 0.05
-    values, total = improved(np.where(used, own, 0), np.ones(n_orders, bool))
+    values, total = improved(np.arctanh(regressed(z, orders)), np.ones(n_orders, bool))
     best = np.array([min((j for j, (c, d) in enumerate(orders) if c <= a and d <= b), key=lambda j: total[j]) for a, b in orders])
     # Orders that a smaller one beats start again from there.
     beaten = total[best] < total
