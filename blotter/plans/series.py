@@ -13,7 +13,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
@@ -60,6 +60,15 @@ def series_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """``rows`` grouped for work that takes long per group.
+
+    The series are small, so the optimizer would gather them into one
+    partition; a fixed number of partitions keeps every core busy.
+    """
+    return rows.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism, *keys).groupBy(*keys)
+
+
 def daily_incident_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily counts 2007-2016 per short category and for all incidents."""
     return series_table(spark, data_dir)
@@ -288,7 +297,7 @@ def adf_table(ts: DataFrame) -> DataFrame:
             row.update(res)
         return pd.DataFrame([row])
 
-    return ts.groupBy("series").applyInPandas(run, ADF_SCHEMA)
+    return spread_groups(ts, "series").applyInPandas(run, ADF_SCHEMA)
 
 
 def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +319,7 @@ def lag_scan_table(ts: DataFrame, max_lag: int = MAX_LAG_SCAN, block: int = 12)
         return pd.DataFrame({"series": pdf["series"].iloc[0], "lag": lags.astype("int32"), "r": r,
                              "adf": np.array(stats, dtype=float)})
 
-    scan = _lag_blocks(ts, max_lag, block).groupBy("series", "lag_from").applyInPandas(
+    scan = spread_groups(_lag_blocks(ts, max_lag, block), "series", "lag_from").applyInPandas(
         run, "series string, lag int, r double, adf double"
     ).select("series", "lag", *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in ("r", "adf")])
     best = scan.groupBy("series").agg(
@@ -376,7 +385,7 @@ def arima_walk_forward_table(ts: DataFrame, holdout: int = HOLDOUT_DAYS) -> Data
         return pd.DataFrame({"series": pdf["series"].iloc[0], "date": pdf["date"].to_numpy()[origins],
                              "y": y[origins], "forecast": fc})
 
-    out = ts.groupBy("series").applyInPandas(run, "series string, date date, y double, forecast double")
+    out = spread_groups(ts, "series").applyInPandas(run, "series string, date date, y double, forecast double")
     return out.withColumn("forecast", F.when(~F.isnan("forecast"), F.col("forecast")))
 
 
@@ -486,6 +495,6 @@ def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
         res = kernels.arima_order_search(y)
         return pd.DataFrame([{"series": pdf["series"].iloc[0], **res}])
 
-    return series_table(spark, data_dir).groupBy("series").applyInPandas(
+    return spread_groups(series_table(spark, data_dir), "series").applyInPandas(
         run, "series string, p int, d int, q int, aic double, orders_fitted int"
     )
