@@ -95,7 +95,7 @@ def signatures(docs: DataFrame, threshold: float, doc_id: str = "doc_id", text:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salts = mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in batches:
-            words, rows = word_hashes(batch.column(1))
+            words, rows = word_hashes(batch.column(1), safe=True)
             n = len(rows) - 1
             sizes, sums = np.zeros(n, np.int64), np.zeros((2, n), np.uint64)
             samples = np.zeros((n, bands * BAND_ROWS), np.uint32)
@@ -117,19 +117,20 @@ def signatures(docs: DataFrame, threshold: float, doc_id: str = "doc_id", text:
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """The full set of each document (``doc_id``, ``text``) as an array of 64-bit shingle hashes."""
+    """The full set of each document (``doc_id``, ``text``) as an array of 64-bit shingle hashes, and its checksum."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, rows = word_hashes(batch.column(1))
+            words, rows = word_hashes(batch.column(1), safe=True)
             sets = [shingle_hashes(words[rows[i]: rows[i + 1]], SHINGLE_WORDS) for i in range(len(rows) - 1)]
             ends = np.cumsum([0] + [len(s) for s in sets])
             values = np.concatenate(sets).view(np.int64) if sets else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))],
-                names=["doc_id", "shingles"])
+                [batch.column(0), pa.array([int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))],
+                names=["doc_id", "set_a", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, set_a long, shingles array<long>")
 
 
 def _may_match(a: Column, b: Column, size_a: Column, size_b: Column, percent: int, limit: int) -> Column:
@@ -147,7 +148,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(left, "a").join(right, "b")
             .where(both * 100 >= (F.size("set_a") + F.size("set_b") - both) * percent)
-            .select("a", "b"))
+            .select("a", "b").distinct())
 
 
 def _overlap(a: np.ndarray, b: np.ndarray) -> int:
@@ -228,7 +229,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
     that least document). Documents without words or with a null text have no
     shingles and are linked with nothing. Rows repeating an id are returned as
     often as they come. A null id is never linked and always kept, with a null
-    component. Other columns of ``docs`` are not touched, and an empty table
+    component. Texts that share an id are one document, linked by any of them.
+    Other columns of ``docs`` are not touched, and an empty table
     gives an empty result.
     """
     threshold = percent / 100
@@ -243,10 +245,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
     twins = usable.join(copies, same_set).where(F.col("doc_id") != F.col("first_id")).select(
         F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     twins = written(twins, "twins")
-    single = written(usable.join(twins, usable["doc_id"] == twins["a"], "left_anti")
-                     .select("doc_id", "n_shingles", "bands", "sketch").dropDuplicates(["doc_id"]), "single")
+    # An id may come with several texts: they are told apart by the checksum of their sets.
+    first = copies.select(*same_set, "first_id")
+    single = written(usable.join(first, same_set, "left").where(F.coalesce(F.col("doc_id") == F.col("first_id"), F.lit(True)))
+                     .select("doc_id", "set_a", "n_shingles", "bands", "sketch").dropDuplicates(["doc_id", "set_a"]), "single")
 
-    entries = single.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
+    entries = single.select("doc_id", "set_a", "n_shingles", F.posexplode("bands").alias("band", "key"))
     buckets = written(entries.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"),
                                                  F.sum("n_shingles").alias("held"))
                       .where("rows > 1"), "buckets")
@@ -256,20 +260,20 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
     shared = written(members.select("doc_id").distinct(), "shared")
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     maybe, _ = possibly_among(texts, F.col("doc_id"), shared, F.col("doc_id"))
-    sets = written(shingle_sets(maybe.join(shared, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "sets")
+    sets = written(shingle_sets(maybe.join(shared, "doc_id", "left_semi")).dropDuplicates(["doc_id", "set_a"]), "sets")
     about = single.select("doc_id", "n_shingles", "sketch")
 
     def linked(pairs: DataFrame) -> DataFrame:
         close = (pairs.join(about.toDF("a", "size_a", "sketch_a"), "a").join(about.toDF("b", "size_b", "sketch_b"), "b")
                  .where(_may_match(F.col("sketch_a"), F.col("sketch_b"), F.col("size_a"), F.col("size_b"), percent, limit))
-                 .select("a", "b"))
+                 .select("a", "b").distinct())
         return written(_confirmed(close, sets, percent), "confirmed")
 
     def placed(links: DataFrame) -> DataFrame:
         groups = connected_components(links)
         firsts = groups.toDF("first_id", "first_component")
         return written(members.join(groups, members["doc_id"] == groups["id"], "left").join(firsts, "first_id", "left")
-                       .select("key", "band", "rows", "held", "doc_id", "first_id", F.coalesce("component", "doc_id").alias("component"),
+                       .select("key", "band", "rows", "held", "doc_id", "set_a", "first_id", F.coalesce("component", "doc_id").alias("component"),
                                F.coalesce("first_component", "first_id").alias("first_component")), "placed")
 
     links = linked(members.groupBy(F.col("doc_id").alias("a")).agg(F.min("first_id").alias("b")).where("a != b"))
@@ -283,7 +287,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
     # With two documents, the comparison with the first one was the only one to make.
     pieces = F.greatest(F.ceil(F.col("rows") / PIECE_DOCUMENTS), F.ceil(F.col("held") / PIECE_SHINGLES))
     open_members = (grouped.where("rows > 2").join(mixed, "key").withColumn("pieces", pieces)
-                    .join(single, "doc_id").join(sets, "doc_id"))
+                    .join(single, ["doc_id", "set_a"]).join(sets, ["doc_id", "set_a"]))
     more = written(_search_between_groups(open_members.drop("rows", "held"), percent, limit), "confirmed")
 
     all_links = links.union(more).union(twins)

@@ -4,6 +4,10 @@ A word's hash is a polynomial over its bytes modulo 2**64, so one running sum
 over a batch yields every word without building a string for any of them.
 Texts are taken in slices of about a megabyte, cut between words, which keeps
 the working arrays small however long a text is.
+
+Different long words with the same hash can be built for any polynomial modulo a
+power of two. Where words decide what is dropped, ``safe`` hashes take in a
+second polynomial, modulo a prime, for which that construction fails.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SLICE = 1 << 20
+_PRIME, _PRIME_BASE = (1 << 31) - 1, 1_220_703_125
 _POWERS: dict[str, np.ndarray] = {}
 
 
@@ -52,8 +57,27 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"], _POWERS["down"]
 
 
-def _slice_hashes(raw: np.ndarray, breaks: np.ndarray, table: np.ndarray,
-                  stems: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+def _prime_powers(n: int, factor: int) -> np.ndarray:
+    """1, factor, factor ** 2, ... modulo the prime; each round doubles their number."""
+    name = f"prime {factor}"
+    have = _POWERS.get(name, np.ones(1, np.uint64))
+    while len(have) < n:
+        have = np.concatenate([have, have * np.uint64(pow(factor, len(have), _PRIME)) % np.uint64(_PRIME)])
+    _POWERS[name] = have
+    return have
+
+
+def _residues(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Per word from ``begin`` to ``end``, the polynomial over its byte values modulo the prime."""
+    prime, n = np.uint64(_PRIME), len(values)
+    # Each term is below 2**31, so the sums of a slice stay far below 2**64.
+    sums = np.cumsum((values >> np.uint64(34)) * _prime_powers(n, _PRIME_BASE)[:n] % prime, dtype=np.uint64)
+    before = np.where(begin > 0, sums[begin - 1], np.uint64(0))
+    return (sums[end] - before) % prime * _prime_powers(n, pow(_PRIME_BASE, -1, _PRIME))[begin] % prime
+
+
+def _slice_hashes(raw: np.ndarray, breaks: np.ndarray, table: np.ndarray, stems: tuple[int, ...],
+                  safe: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of ``raw`` and where their words begin; no word crosses a position in ``breaks``."""
     up, down = _powers(len(raw))
     values = table[raw]
@@ -70,7 +94,10 @@ def _slice_hashes(raw: np.ndarray, breaks: np.ndarray, table: np.ndarray,
     if stems:
         end = np.stack([np.minimum(end, begin + n - 1) for n in stems], axis=1).ravel()
         begin, before = np.repeat(begin, len(stems)), np.repeat(before, len(stems))
-    return mix((sums[end] - before) * down[begin]), begin
+    hashes = mix((sums[end] - before) * down[begin])
+    if safe and len(begin):
+        hashes = mix(hashes ^ mix(_residues(values, begin, end) + np.uint64(1)))
+    return hashes, begin
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +113,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(texts: pa.Array, table: np.ndarray = SPACED_WORDS,
-                stems: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+                stems: tuple[int, ...] = (), safe: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all rows in order, and the offset of each row's first one.
 
     With ``stems``, each word gives one hash per number n in it instead: that of its first n bytes.
@@ -109,7 +136,7 @@ def word_hashes(texts: pa.Array, table: np.ndarray = SPACED_WORDS,
                 while to < row_end and table[data[to]] != 0:
                     to += 1
         lo, hi = np.searchsorted(rows, [at, to])
-        hashes, begin = _slice_hashes(data[at:to], rows[lo:hi] - at, table, stems)
+        hashes, begin = _slice_hashes(data[at:to], rows[lo:hi] - at, table, stems, safe)
         parts.append(hashes)
         places.append(begin + at)
         at = to

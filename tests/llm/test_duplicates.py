@@ -84,6 +84,23 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_linked_by_any_of_them(spark):
+    texts = ["one two three four five six seven", "ash beech cedar elm fir gum hazel", "red green blue black white grey pink"]
+    # Document 5 comes with two texts, each near another document; 8 and 9 hold copies of one of them.
+    rows = [(5, texts[0]), (5, texts[1]), (2, texts[0] + " seven"), (9, texts[1]), (8, texts[1]), (3, texts[2]), (5, texts[0])]
+    for order in (rows, rows[::-1]):
+        got = near_duplicates.near_duplicates(spark.createDataFrame(order, "doc_id long, text string"), 75).collect()
+        assert sorted((r["doc_id"], r["component_id"]) for r in got) == [(2, 2), (3, 3), (5, 2), (5, 2), (5, 2), (8, 2), (9, 2)]
+
+
+def test_words_built_to_collide_are_told_apart(spark):
+    # The sequence of digit sums and its complement agree in every polynomial modulo 2 ** 64.
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    words = ["".join("ab"[b ^ flip] for b in bits) for flip in (0, 1)]
+    docs = spark.createDataFrame([(i, f"{w} and more") for i, w in enumerate(words)], "doc_id long, text string")
+    assert all(r["kept"] for r in near_duplicates.near_duplicates(docs).collect())
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
