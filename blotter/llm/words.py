@@ -119,10 +119,12 @@ def word_hashes(texts: pa.Array, table: np.ndarray = SPACED_WORDS,
     With ``stems``, each word gives one hash per number n in it instead: that of its first n bytes.
     """
     data, rows = text_bytes(texts)
+    # Safe hashes need twice the working arrays.
+    size = _SLICE // 4 if safe else _SLICE
     parts, places = [], []
     at, stop = int(rows[0]), int(rows[-1])
     while at < stop:
-        to = min(at + _SLICE, stop)
+        to = min(at + size, stop)
         if to < stop:
             row_end = rows[np.searchsorted(rows, to, "right") - 1]
             gaps = np.flatnonzero(table[data[at:to]] == 0)
