@@ -39,6 +39,7 @@ BAND_ROWS = 6
 #: Chance that a pair exactly at the threshold shares no bucket.
 MISS = 1e-5
 SKETCH_BITS = 512
+BATCH_DOCUMENTS = 1000
 #: Documents, and shingles of all of them, in a piece of a bucket; the search between groups takes two pieces at a time.
 PIECE_DOCUMENTS, PIECE_SHINGLES = 512, 1_000_000
 
@@ -85,6 +86,13 @@ def _list_column(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * width), pa.array(values.ravel()))
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of ``BATCH_DOCUMENTS``, as the words and sets of a whole batch are held at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_DOCUMENTS):
+            yield batch.slice(at, BATCH_DOCUMENTS)
+
+
 def signatures(docs: DataFrame, threshold: float, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: set size, two checksums of its set, band keys and odd sketch."""
     bands = band_count(threshold)
@@ -94,7 +102,7 @@ def signatures(docs: DataFrame, threshold: float, doc_id: str = "doc_id", text:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salts = mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-        for batch in batches:
+        for batch in _small(batches):
             words, rows = word_hashes(batch.column(1), safe=True)
             n = len(rows) - 1
             sizes, sums = np.zeros(n, np.int64), np.zeros((2, n), np.uint64)
@@ -120,7 +128,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     """The full set of each document (``doc_id``, ``text``) as an array of 64-bit shingle hashes, and its checksum."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             words, rows = word_hashes(batch.column(1), safe=True)
             sets = [shingle_hashes(words[rows[i]: rows[i + 1]], SHINGLE_WORDS) for i in range(len(rows) - 1)]
             ends = np.cumsum([0] + [len(s) for s in sets])
