@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
 from blotter.llm.tables import possibly_among, without, written
-from blotter.llm.words import mix, shingle_hashes, word_hashes
+from blotter.llm.words import mix, parts, shingle_hashes, word_hashes
 from blotter.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -39,7 +39,6 @@ BAND_ROWS = 6
 #: Chance that a pair exactly at the threshold shares no bucket.
 MISS = 1e-5
 SKETCH_BITS = 512
-BATCH_DOCUMENTS = 1000
 #: Documents, and shingles of all of them, in a piece of a bucket; the search between groups takes two pieces at a time.
 PIECE_DOCUMENTS, PIECE_SHINGLES = 512, 1_000_000
 
@@ -87,10 +86,10 @@ def _list_column(values: np.ndarray) -> pa.Array:
 
 
 def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in batches of ``BATCH_DOCUMENTS``, as the words and sets of a whole batch are held at once."""
+    """The rows (id, text) in batches of bounded size, as the words and sets of a whole batch are held at once."""
     for batch in batches:
-        for at in range(0, batch.num_rows, BATCH_DOCUMENTS):
-            yield batch.slice(at, BATCH_DOCUMENTS)
+        for part in parts(batch.column(1)):
+            yield batch.slice(part.start, part.stop - part.start)
 
 
 def signatures(docs: DataFrame, threshold: float, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

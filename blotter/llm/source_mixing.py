@@ -3,19 +3,18 @@
 Each source's share of all tokens is raised to an exponent between 0 (all
 sources equal) and 1 (as they are) and normalised. The exponent is found by
 bisection from a goal: a least entropy of the weights, or a most number of
-repetitions of any source. The weights are then realised within a token
-budget: a source is repeated whole as often as its budget allows, and the rest
-is a part of one more pass, taken block by block in a permuted order.
+repetitions of any source. Spark sums over the sources at each step; the
+caller's process holds only the exponent. The weights are then realised within
+a token budget: a source is repeated whole as often as its budget allows, and
+the rest is a part of one more pass, taken block by block in a permuted order.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from blotter.llm.tables import written
 from blotter.operators.util import broadcast_if_bounded
@@ -25,90 +24,89 @@ from blotter.sources.tables import read_table
 BLOCK_TOKENS = 1_000_000
 #: Blocks are dealt by hash; this odd stride, coprime to every power of two, puts them in another order.
 STRIDE = 0x9E3779B1
-#: Sources whose totals the driver holds at most; more are refused, as a source is not a key of single documents.
-MOST_SOURCES = 1_000_000
-
-PLAN = T.StructType([
-    T.StructField("source", T.StringType()), T.StructField("tokens", T.LongType()),
-    T.StructField("weight", T.DoubleType()), T.StructField("passes", T.LongType()),
-    T.StructField("rest", T.LongType()), T.StructField("blocks", T.LongType())])
+#: Exponents tried at once: each pass over the sources' totals narrows the interval this many times.
+TRIED, PASSES = 32, 7
+#: Columns that tell a document's place in the mix.
+PLACE = ("copy", "block", "position")
 
 
 def word_count(text: Column) -> Column:
-    """Words between single spaces or line breaks: a cheap stand-in for tokens."""
-    return (F.length(text) - F.length(F.translate(text, " \n", "")) + 1).cast("long")
+    """Words between single spaces or line breaks: a cheap stand-in for tokens. An empty text has none."""
+    gaps = F.length(text) - F.length(F.translate(text, " \n", ""))
+    return F.when(F.length(text) == 0, 0).otherwise(gaps + 1).cast("long")
+
+
+def entropies(totals: DataFrame, exponents: list[float]) -> list[float]:
+    """Entropy in nats of the sources' shares (``share``, all positive) raised to each exponent and normalised."""
+    log = F.log("share")
+    sums = totals.agg(*(F.sum(F.exp(log * x)) for x in exponents), *(F.sum(F.exp(log * x) * log) for x in exponents)).first()
+    return [math.log(power) - x * moment / power for x, power, moment in zip(exponents, sums, sums[len(exponents):])]
 
 
-def _bisected(enough: Callable[[float], bool]) -> float:
-    """The largest exponent in [0, 1] for which ``enough`` holds; it holds below that point. 0 if nowhere."""
-    if enough(1.0):
+def exponent_for_entropy(totals: DataFrame, least: float) -> float:
+    """The largest exponent in [0, 1] whose weights have at least this share of the greatest possible entropy."""
+    even, as_they_are = entropies(totals, [0.0, 1.0])
+    if as_they_are >= least * even:
         return 1.0
     low, high = 0.0, 1.0
-    for _ in range(60):
-        middle = (low + high) / 2
-        low, high = (middle, high) if enough(middle) else (low, middle)
+    for _ in range(PASSES):
+        step = (high - low) / TRIED
+        inner = [low + step * i for i in range(1, TRIED)]
+        # Entropy falls as the exponent grows.
+        enough = sum(found >= least * even for found in entropies(totals, inner))
+        low, high = low + step * enough, low + step * (enough + 1)
     return low
 
 
-def tempered(tokens: list[int], exponent: float) -> list[float]:
-    """Shares raised to ``exponent`` and normalised; a source without tokens gets no weight."""
-    total = sum(tokens)
-    powers = [(t / total) ** exponent if t else 0.0 for t in tokens]
-    return [p / sum(powers) for p in powers]
-
-
-def entropy(weights: list[float]) -> float:
-    """Entropy in nats."""
-    return -sum(w * math.log(w) for w in weights if w > 0)
-
-
-def exponent_for_entropy(tokens: list[int], least: float) -> float:
-    """The largest exponent whose weights have at least this share of the greatest possible entropy."""
-    sources = sum(1 for t in tokens if t)
-    return _bisected(lambda x: entropy(tempered(tokens, x)) >= least * math.log(sources)) if sources > 1 else 1.0
+def exponent_for_repetition(smallest: float, largest: float, most: float) -> float:
+    """The smallest exponent at which no source is repeated over ``most`` times as often as the least repeated one.
 
-
-def exponent_for_repetition(tokens: list[int], most: float) -> float:
-    """The smallest exponent at which no source is repeated over ``most`` times as often as the least repeated one."""
-    present = [t for t in tokens if t]
-
-    def spread(exponent: float) -> float:
-        rates = [w / t for w, t in zip(tempered(present, exponent), present)]
-        return max(rates) / min(rates)
-
-    return 1 - _bisected(lambda x: spread(1 - x) <= most) if len(present) > 1 else 1.0
+    A source of share p is repeated in proportion to p ** (exponent - 1), so
+    the smallest and the largest source decide.
+    """
+    low, high = 0.0, 1.0
+    if (largest / smallest) <= most:
+        return low
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (low, middle) if (largest / smallest) ** (1 - middle) <= most else (middle, high)
+    return high
 
 
 def mixing_plan(totals: DataFrame, least_entropy: float | None = None, most_repeats: float | None = None,
                 budget: int | None = None) -> DataFrame:
     """Weight, whole passes, tokens of the part pass, and number of blocks for each source.
 
-    ``totals`` has one row per ``source`` with its ``tokens``. Of two goals,
-    the repetition limit wins. Without a budget, the smallest one is taken
-    that keeps every document at least once.
+    ``totals`` has one row per ``source`` with its ``tokens``; it is read
+    several times. Of two goals, the repetition limit wins. Without a budget,
+    the smallest one is taken that keeps every document at least once. A source
+    without tokens gets no weight and goes through whole once.
     """
-    rows = totals.limit(MOST_SOURCES + 1).collect()
-    if len(rows) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources")
-    rows.sort(key=lambda r: (r["source"] is not None, r["source"]))
-    tokens = [r["tokens"] or 0 for r in rows]
-    if not sum(tokens):
-        return totals.sparkSession.createDataFrame([(r["source"], 0, 0.0, 1, 0, 1) for r in rows], PLAN)
-    exponent = 1.0
-    if least_entropy is not None:
-        exponent = exponent_for_entropy(tokens, least_entropy)
-    if most_repeats is not None:
-        exponent = max(exponent if least_entropy is not None else 0.0, exponent_for_repetition(tokens, most_repeats))
-    weights = tempered(tokens, exponent)
-    if budget is None:
-        budget = max(t / w for t, w in zip(tokens, weights) if t)
-    plan = []
-    for row, own, weight in zip(rows, tokens, weights):
-        # A part pass of less than a millionth is rounding of a whole one.
-        passes, part = divmod(weight * budget / own + 1e-6, 1) if own else (1, 0)
-        blocks = 1 << max(0, math.ceil(math.log2(max(own, 1) / BLOCK_TOKENS)))
-        plan.append((row["source"], own, weight, int(passes), int(part * own) if part > 2e-6 else 0, blocks))
-    return totals.sparkSession.createDataFrame(plan, PLAN)
+    total = totals.agg(F.sum("tokens")).first()[0] or 0
+    shares = totals.withColumn("share", F.col("tokens") / F.lit(float(total or 1)))
+    present = shares.where("tokens > 0")
+    smallest, largest = present.agg(F.min("share"), F.max("share")).first()
+    exponent, power = 1.0, 1.0
+    if total:
+        if least_entropy is not None:
+            exponent = exponent_for_entropy(present, least_entropy)
+        if most_repeats is not None:
+            exponent = max(exponent if least_entropy is not None else 0.0,
+                           exponent_for_repetition(smallest, largest, most_repeats))
+        power = present.agg(F.sum(F.pow("share", F.lit(exponent)))).first()[0]
+        if budget is None:
+            # The largest source has the least weight for its size; it goes through whole once.
+            budget = total * power * largest ** (1 - exponent)
+    has_tokens = F.coalesce(F.col("tokens") > 0, F.lit(False))
+    weight = F.when(has_tokens, F.pow("share", F.lit(exponent)) / power).otherwise(0.0)
+    # A part pass of less than a millionth is rounding of a whole one.
+    due = F.when(has_tokens, F.col("weight") * F.lit(float(budget or 0)) / F.col("tokens") + 1e-6).otherwise(1.0)
+    part = F.col("due") - F.floor("due")
+    blocks = F.pow(F.lit(2.0), F.greatest(F.lit(0), F.ceil(F.log2(F.greatest("tokens", F.lit(1)) / BLOCK_TOKENS))))
+    return shares.withColumn("weight", weight).withColumn("due", due).select(
+        "source", F.coalesce("tokens", F.lit(0)).alias("tokens"), "weight", F.floor("due").alias("passes"),
+        F.when(part > 2e-6, F.floor(part * F.col("tokens"))).otherwise(0).alias("rest"),
+        F.coalesce(blocks, F.lit(1)).cast("long").alias("blocks"))
 
 
 def _block(place: Column, blocks: Column) -> Column:
@@ -118,19 +116,28 @@ def _block(place: Column, blocks: Column) -> Column:
 
 def mix_sources(docs: DataFrame, least_entropy: float | None = None, most_repeats: float | None = None,
                 budget: int | None = None, doc_id: str = "doc_id", source: str = "source", text: str = "text",
-                copy: str = "copy") -> DataFrame:
-    """``docs`` with each document repeated as the mix asks, and the number of the repetition in ``copy``.
-
-    A null source is a source of its own. A null text counts as no token and
-    goes with every whole pass. Rows that repeat an id are taken or left
-    together. The last document of a part pass is the last that fits whole. An
-    empty table gives an empty result. An existing column ``copy`` is replaced.
+                tokens: str | None = None, place_names: tuple[str, str, str] = PLACE) -> DataFrame:
+    """``docs`` with each document repeated as the mix asks, and its place in the mix.
+
+    Sizes are taken from the column ``tokens``, or else are numbers of words.
+    Three columns are added, named by ``place_names`` and replacing any of these
+    names: ``copy``, the number of the repetition; ``block``, the rank of the document's block in the
+    permutation of its source's blocks; and ``position``, which orders the
+    documents of a block. Sorted by them, a source's documents stand in the
+    order in which they are taken: whole passes first, then the part pass.
+
+    A null source is a source of its own. A document with a null or empty text,
+    or a null or negative number of tokens, counts as none and goes with every
+    whole pass. Rows that repeat an id are taken or left together. The last
+    document of a part pass is the last that fits whole. An empty table gives an
+    empty result.
     """
-    key, tokens = F.col(doc_id).cast("string"), F.coalesce(word_count(F.col(text)), F.lit(0))
+    size = F.col(tokens).cast("long") if tokens else word_count(F.col(text))
+    key, size = F.col(doc_id).cast("string"), F.greatest(size, F.lit(0).cast("long"))
     counted = written(docs.select(F.col(source).cast("string").alias("source"), F.xxhash64(key).alias("place"),
-                                  tokens.alias("tokens")), "document_tokens")
-    plan = broadcast_if_bounded(written(mixing_plan(counted.groupBy("source").agg(F.sum("tokens").alias("tokens")),
-                                                    least_entropy, most_repeats, budget), "plan"), 100_000)
+                                  size.alias("tokens")), "document_tokens")
+    totals = written(counted.groupBy("source").agg(F.sum("tokens").alias("tokens")), "source_tokens")
+    plan = broadcast_if_bounded(written(mixing_plan(totals, least_entropy, most_repeats, budget), "plan"), 100_000)
 
     named = plan.select(F.col("source").alias("of"), "passes", "rest", "blocks")
     placed = counted.join(named, counted["source"].eqNullSafe(F.col("of"))).withColumn("block", _block(F.col("place"), F.col("blocks")))
@@ -157,13 +164,14 @@ def mix_sources(docs: DataFrame, least_entropy: float | None = None, most_repeat
     more = (mix["rest"] > 0) & (mix["cut_block"].isNull() | (block < mix["cut_block"])
                                 | ((block == mix["cut_block"]) & F.coalesce(place <= mix["last_place"], F.lit(False))))
     copies = (mix["passes"] + more.cast("long")).cast("int")
-    kept = [docs[c] for c in docs.columns if c != copy]
+    kept = [docs[c] for c in docs.columns if c not in place_names]
     return (joined.withColumn("_copies", copies).where("_copies > 0")
-            .select(*kept, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias(copy)))
+            .select(*kept, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias(place_names[0]),
+                    block.alias(place_names[1]), place.alias(place_names[2])))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents a mix of nine tenths of the greatest entropy takes, within the corpus's own size, and how often."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     size = docs.agg(F.sum(word_count(F.col("text")))).first()[0] or 0
-    return mix_sources(docs, least_entropy=0.9, budget=size).select("doc_id", "source", "copy")
+    return mix_sources(docs, least_entropy=0.9, budget=size).select("doc_id", "source", *PLACE)

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from blotter.session import fresh_dir
 
 
+#: Rows that go to a Python worker at a time while a table is written: rows here hold whole texts or sets.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the run folder and read it back.
 
@@ -16,7 +21,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_dir(spark, "llm", name)
-    df.write.parquet(path)
+    usual = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_SETTING, usual)
     return spark.read.schema(df.schema).parquet(path)
 
 

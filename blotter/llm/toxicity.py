@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from blotter.llm.tables import written
-from blotter.llm.words import PLAIN_WORDS, word_hashes
+from blotter.llm.words import PLAIN_WORDS, parts, word_hashes
 from blotter.operators.util import broadcast_if_bounded
 from blotter.sources.tables import read_table
 
@@ -118,11 +118,12 @@ def fit_ordinal(features: np.ndarray | _Cells, grades: np.ndarray, counts: np.nd
 @F.arrow_udf(ArrayType(LongType()))
 def _stems_of_words(texts: pa.Array) -> pa.Array:
     """All stems of each distinct word, word by word."""
-    hashes, rows = word_hashes(texts, PLAIN_WORDS, STEMS)
     out = []
-    for a, b in zip(rows, rows[1:]):
-        words = hashes[a:b].reshape(-1, len(STEMS))
-        out.append(words[np.unique(words[:, -1], return_index=True)[1]].ravel().view(np.int64))
+    for part in parts(texts):
+        hashes, rows = word_hashes(texts[part], PLAIN_WORDS, STEMS)
+        for a, b in zip(rows, rows[1:]):
+            words = hashes[a:b].reshape(-1, len(STEMS))
+            out.append(words[np.unique(words[:, -1], return_index=True)[1]].ravel().view(np.int64))
     return pa.array(out, pa.list_(pa.int64()))
 
 
@@ -143,8 +144,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
 
     Labels say whether, not how much. A toxic document's grade is therefore
     taken from the number of different words it holds with a stem that marks
-    toxic documents. Null labels are left out; equal texts count once. Without
-    labelled documents of both kinds the model finds nothing toxic.
+    toxic documents. Null labels are left out. Equal texts count once, as toxic
+    if most of their labels say so. Without labelled documents of both kinds the
+    model finds nothing toxic.
     """
     usable = labels.where(F.col(toxic).isNotNull() & F.col(doc_id).isNotNull()).select(
         F.col(doc_id).alias("labelled_id"), (F.col(toxic) > 0).alias("is_toxic"))
@@ -153,7 +155,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     chosen = broadcast_if_bounded(usable.where(place < share), 2 * SAMPLE_DOCUMENTS)
     sample = written(docs.select(F.col(doc_id).alias("labelled_id"), F.col(text).alias("text")).join(chosen, "labelled_id")
                      .select("is_toxic", F.xxhash64("text").alias("text_sum"), _stems_of_words("text").alias("stems"))
-                     .dropDuplicates(["text_sum"]), "labelled_stems")
+                     .groupBy("text_sum").agg(F.any_value("stems").alias("stems"),
+                                              (2 * F.count_if("is_toxic") > F.count("*")).alias("is_toxic")),
+                     "labelled_stems")
     n_toxic, n_other = sample.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
     empty = SeverityModel(np.empty(0, np.uint64), np.empty(0), np.full(len(GRADE_STEPS) + 1, np.inf))
     if not n_toxic or not n_other:
@@ -196,7 +200,7 @@ def severity(model: SeverityModel, text: Column | str = "text") -> Column:
     @F.arrow_udf("severity double, toxic_probability double")
     def score(texts: pa.Array) -> pa.Array:
         # A part of the batch at a time, as all stems of one part are held at once.
-        scores = np.concatenate([np.empty(0), *(model.scores(texts[i: i + 1000]) for i in range(0, len(texts), 1000))])
+        scores = np.concatenate([np.empty(0), *(model.scores(texts[part]) for part in parts(texts))])
         reach = _logistic(scores[:, None] - model.thresholds)
         return pa.StructArray.from_arrays([pa.array(reach.sum(axis=1)), pa.array(reach[:, 0])],
                                           names=["severity", "toxic_probability"])

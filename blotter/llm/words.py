@@ -2,8 +2,8 @@
 
 A word's hash is a polynomial over its bytes modulo 2**64, so one running sum
 over a batch yields every word without building a string for any of them.
-Texts are taken in slices of about a megabyte, cut between words, which keeps
-the working arrays small however long a text is.
+Texts are taken in slices of about a quarter of a megabyte, cut between words,
+which keeps the working arrays small however long a text is.
 
 Different long words with the same hash can be built for any polynomial modulo a
 power of two. Where words decide what is dropped, ``safe`` hashes take in a
@@ -12,12 +12,15 @@ second polynomial, modulo a prime, for which that construction fails.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_SLICE = 1 << 20
+_SLICE = 1 << 18
+_MOST_ROWS = 1000
 _PRIME, _PRIME_BASE = (1 << 31) - 1, 1_220_703_125
 _POWERS: dict[str, np.ndarray] = {}
 
@@ -112,6 +115,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), rows
 
 
+def parts(texts: pa.Array, most: int = 4 * _SLICE) -> Iterator[slice]:
+    """Cut a string column into runs of rows of up to ``most`` bytes of text; a longer text is a run of its own."""
+    rows = text_bytes(texts)[1]
+    at = 0
+    while at < len(rows) - 1:
+        to = max(int(np.searchsorted(rows, rows[at] + most, "right")) - 1, at + 1)
+        # Many short or empty texts have results to hold too.
+        to = min(to, at + _MOST_ROWS)
+        yield slice(at, to)
+        at = to
+
+
 def word_hashes(texts: pa.Array, table: np.ndarray = SPACED_WORDS,
                 stems: tuple[int, ...] = (), safe: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all rows in order, and the offset of each row's first one.
@@ -119,12 +134,10 @@ def word_hashes(texts: pa.Array, table: np.ndarray = SPACED_WORDS,
     With ``stems``, each word gives one hash per number n in it instead: that of its first n bytes.
     """
     data, rows = text_bytes(texts)
-    # Safe hashes need twice the working arrays.
-    size = _SLICE // 4 if safe else _SLICE
     parts, places = [], []
     at, stop = int(rows[0]), int(rows[-1])
     while at < stop:
-        to = min(at + size, stop)
+        to = min(at + _SLICE, stop)
         if to < stop:
             row_end = rows[np.searchsorted(rows, to, "right") - 1]
             gaps = np.flatnonzero(table[data[at:to]] == 0)

@@ -57,6 +57,16 @@ def test_toxic_words_that_begin_like_harmless_ones(spark):
     assert kept.where("toxic = 1").count() == 0 and kept.count() == 300
 
 
+def test_equal_texts_with_different_labels_count_as_most_say(spark):
+    rows = _texts(400, 4)
+    # Each text comes three times; one of its labels is wrong.
+    docs = spark.createDataFrame([(3 * i + k, t, toxic ^ (k == 1)) for i, t, toxic in rows for k in range(3)],
+                                 "doc_id long, text string, toxic int")
+    model = toxicity.fit_severity(docs, docs)
+    kept = {r["doc_id"] // 3 for r in toxicity.without_toxic(docs, model).select("doc_id").collect()}
+    assert sum((i in kept) != bool(toxic) for i, _, toxic in rows) >= 390
+
+
 @pytest.mark.parametrize("label", [0, 1, None])
 def test_without_both_labels_nothing_is_toxic(spark, label):
     docs = spark.createDataFrame([(1, "grobnik", label)], "doc_id long, text string, toxic int")
@@ -85,7 +95,8 @@ def test_mix_meets_entropy_and_budget(spark, monkeypatch):
     mixed = source_mixing.mix_sources(docs, least_entropy=0.95, budget=total)
     words = dict(map(tuple, mixed.groupBy("source").agg(F.sum(source_mixing.word_count(F.col("text")))).collect()))
     assert abs(sum(words.values()) - total) < 20
-    assert source_mixing.entropy([w / total for w in words.values()]) / math.log(3) == pytest.approx(0.95, abs=0.002)
+    entropy = -sum(w / total * math.log(w / total) for w in words.values())
+    assert entropy / math.log(3) == pytest.approx(0.95, abs=0.002)
     copies = mixed.groupBy("source", "doc_id").agg(F.count("*").alias("n"), F.countDistinct("copy").alias("d"))
     assert copies.where("n != d").count() == 0
     # A source's documents are taken equally often, but for the part pass.
@@ -99,6 +110,43 @@ def test_mix_without_budget_keeps_every_document_within_the_repetition_limit(spa
     assert source_mixing.mix_sources(docs.limit(0), most_repeats=2.0).count() == 0
 
 
+def test_mix_equals_a_plain_computation_and_its_order_can_be_read(spark, monkeypatch):
+    monkeypatch.setattr(source_mixing, "BLOCK_TOKENS", 1000)
+    draw = random.Random(8)
+    rows = [(i, f"s{min(int(draw.expovariate(0.6)), 6)}", draw.randint(0, 30)) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size int")
+    budget = 40_000
+    mixed = source_mixing.mix_sources(docs, least_entropy=0.9, budget=budget, text="none", tokens="size").collect()
+
+    held = {s: sum(n for _, t, n in rows if t == s) for _, s, _ in rows}
+
+    def weights(exponent):
+        powers = {s: (n / sum(held.values())) ** exponent for s, n in held.items()}
+        return {s: p / sum(powers.values()) for s, p in powers.items()}
+
+    def entropy(exponent):
+        return -sum(w * math.log(w) for w in weights(exponent).values())
+
+    exponent = max(x / 10_000 for x in range(10_001) if entropy(x / 10_000) >= 0.9 * math.log(len(held)))
+    for source, weight in weights(exponent).items():
+        own = [r for r in mixed if r["source"] == source]
+        assert sum(r["size"] for r in own) == pytest.approx(weight * budget, abs=35)
+        passes = [sorted((r["block"], r["position"], r["doc_id"]) for r in own if r["copy"] == n)
+                  for n in range(1, max(r["copy"] for r in own) + 1)]
+        # Every pass takes the documents in the same order, and the last one stops within it.
+        assert all(a[: len(b)] == b for a, b in zip(passes, passes[1:]))
+        whole = {i for i, s, _ in rows if s == source}
+        assert all({i for _, _, i in taken} == whole for taken in passes[:-1])
+
+
+def test_mix_of_very_many_sources(spark):
+    docs = spark.range(30_000).selectExpr("id doc_id", "concat('s', id % 20000) source", "'a b' text")
+    mixed = source_mixing.mix_sources(docs, most_repeats=2.0)
+    # Half of the sources have one document and half have two.
+    counts = mixed.groupBy("doc_id").count()
+    assert counts.count() == 30_000 and counts.agg(F.max("count")).first()[0] == 2
+
+
 def test_licences_with_changes_and_spans(spark):
     apache, mit = TEMPLATES[0][1], "Released under the MIT License"
     texts = [f"x {apache}. y", "x LICENSED under the\nApache License -- version 2.0", "Licensed under the new Apache License, Version 2.0",
