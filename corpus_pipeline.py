@@ -18,13 +18,14 @@ from blotter.llm.byte_tokens import encode, rank_file
 from blotter.llm.exact_duplicates import without_exact_duplicates
 from blotter.llm.near_duplicates import without_near_duplicates
 from blotter.llm.source_mixing import mix_sources
-from blotter.llm.tables import written
+from blotter.llm.tables import short_batches, written
 from blotter.llm.toxicity import fit_severity, without_toxic
 from blotter.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not toxic by the labels' standard; without usable labels, all of them."""
+    short_batches(spark)
     return without_toxic(docs, fit_severity(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -46,6 +47,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, repeated rows included; a null text has an empty list."""
+    short_batches(spark)
     return encode(docs, rank_file()).select("doc_id", "source", F.size("token_ids").cast("long").alias("n_tokens"),
                                             "token_ids")
 
