@@ -57,7 +57,8 @@ class LineFeatures:
 
     def __init__(self, texts: pa.Array, longest: int, buckets: int):
         self.buckets, self.texts = buckets, len(texts)
-        lines = pc.split_pattern(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")), "\n")
+        # Lower-cased before the cast: Arrow garbles a slice that is cast first.
+        lines = pc.split_pattern(pc.ascii_lower(texts.fill_null("")).cast(pa.large_string()), "\n")
         coded = lines.values.dictionary_encode()
         #: Which distinct line each line is, and which text it belongs to.
         self.line, self.text = coded.indices.to_numpy(), np.repeat(np.arange(len(texts)), np.diff(lines.offsets.to_numpy()))

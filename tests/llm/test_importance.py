@@ -48,6 +48,14 @@ def test_draw_equals_a_plain_computation(spark, longest, percent):
     assert sorted(tuple(r) for r in got.collect()) == _plain_resample(docs, target, longest, percent, 10)
 
 
+def test_long_texts_in_one_batch(spark):
+    # Made up: together longer than the texts that are worked on at a time.
+    docs = [(i, f"Word{i} été-{i} the\n" * (5 + 80_000 * (i % 3))) for i in range(9)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    got = resample(frame, spark.createDataFrame([("the word1",)], "text string"), 50, least_words=10)
+    assert sorted(tuple(r) for r in got.collect()) == _plain_resample(docs, ["the word1"], 1, 50, 10)
+
+
 def test_odd_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     some = spark.createDataFrame([(1, "a b " * 20)] * 6 + [(None, "c " * 30)] * 4, "doc_id long, text string")
