@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import kernels
+from blotter.plans import series
 from blotter.plans.series import decompose, difference, lag_correlation_table, trailing_mean
 
 
@@ -140,3 +141,12 @@ def test_order_search_finds_a_simulated_order():
     res = kernels.arima_order_search(z, lim=(4, 2, 3))
     assert (res["p"], res["d"]) == (2, 0)
     assert res["orders_fitted"] == 24
+
+
+def test_lags_longer_than_the_series_leave_no_rows(spark, monkeypatch):
+    days = [(n, dt.date(2007, 1, 1) + dt.timedelta(i), i, float(i % 7)) for n in "ab" for i in range(20)]
+    monkeypatch.setattr(series, "series_table", lambda *_: spark.createDataFrame(days, "series string, date date, t int, y double"))
+    scan = spark.createDataFrame([("a", k, 0.9, -9.0) for k in range(1, 8)], "series string, lag int, r double, adf double")
+    monkeypatch.setattr(series, "lag_scan_stage", lambda *_: scan)
+    got = series.auto_difference(spark, "").collect()
+    assert len(got) == 20 and all(r["series"] == "b" and r["lags"] == [] for r in got)
