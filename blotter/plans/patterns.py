@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import with_date_parts
@@ -27,21 +27,35 @@ def single_incidents(clean: DataFrame) -> DataFrame:
     return known.unionByName(clean.where(~F.coalesce(F.col("id") != PLACEHOLDER_ID, F.lit(False))).select(*columns))
 
 
+def search_cells() -> dict[str, tuple[Column, int, int, int]]:
+    """Place or day, width of a cell, and how far the search for earlier incidents reaches back and ahead.
+
+    It reaches a foot further than it has to, as coordinates are rounded.
+    """
+    day = F.datediff("date", F.lit("1970-01-01"))
+    return {**{f"c{c}": (F.col(c), 2 * NEAR_FEET, NEAR_FEET + 1, NEAR_FEET + 1) for c in "xy"},
+            "period": (day, REPEAT_DAYS, REPEAT_DAYS, -1)}
+
+
+def reached_cells(spots: DataFrame) -> DataFrame:
+    """Each spot once per cell that can hold incidents near it: nearly always eight at most."""
+    for c, (at, width, back, ahead) in search_cells().items():
+        spots = spots.withColumn(c, F.explode(F.sequence(F.floor((at - back) / width), F.floor((at + ahead) / width))))
+    return spots
+
+
 def near_repeats(incidents: DataFrame) -> DataFrame:
     """How many incidents of the same category lie within ``NEAR_FEET`` and the ``REPEAT_DAYS`` before each one.
 
     ``incidents`` has record_id, category, date, x and y (feet). Incidents of
-    one point and day are counted first and searched together. The search meets
-    only points of neighbouring squares and the same or the last fortnight.
+    one point and day are counted first and searched together, in the squares
+    and fortnights that the search reaches into.
     """
     spot = ["category", "x", "y", "date"]
     spots = incidents.groupBy(*spot).agg(F.count("*").alias("n"))
-    square = {"cx": F.floor(F.col("x") / NEAR_FEET), "cy": F.floor(F.col("y") / NEAR_FEET),
-              "period": F.floor(F.datediff("date", F.lit("1970-01-01")) / REPEAT_DAYS)}
-    before = spots.withColumns(square).withColumnsRenamed({"x": "_x", "y": "_y", "date": "_date"})
-    after = spots.drop("n").withColumns(square)
-    for c, steps in (("cx", (-1, 0, 1)), ("cy", (-1, 0, 1)), ("period", (-1, 0))):
-        after = after.withColumn(c, F.explode(F.array(*(F.col(c) + i for i in steps))))
+    before = spots.withColumns({c: F.floor(at / width) for c, (at, width, _, _) in search_cells().items()}).withColumnsRenamed(
+        {"x": "_x", "y": "_y", "date": "_date"})
+    after = reached_cells(spots.drop("n"))
     days = F.datediff("date", "_date")
     apart = (F.col("x") - F.col("_x")) ** 2 + (F.col("y") - F.col("_y")) ** 2
     found = (after.join(before, ["category", "cx", "cy", "period"])

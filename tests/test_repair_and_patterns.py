@@ -77,6 +77,12 @@ def test_near_repeats_equal_all_pairs(spark):
     assert [got[i] for i in range(1000, 1004)] == [(0, None), (0, None), (2, 4), (1, 14)]
 
 
+def test_search_for_repeats_copies_few_rows(spark):
+    draw = random.Random(3)
+    rows = [(DAY + dt.timedelta(draw.randrange(90)), draw.uniform(-1e5, 1e5), draw.uniform(-1e5, 1e5)) for _ in range(500)]
+    assert patterns.reached_cells(spark.createDataFrame(rows, "date date, x double, y double")).count() < 8.2 * 500
+
+
 def test_repeats_of_the_archive(spark, small_dir):
     got = patterns.near_repeat_incidents(spark, small_dir).collect()
     clean = clean_table(spark, small_dir).collect()
