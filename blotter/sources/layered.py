@@ -17,6 +17,7 @@ table: what an update writes follows its own size, not the table's.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from dataclasses import dataclass, field
 
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Rows that one task merges, so that its memory doesn't follow the table's size.
+TASK_ROWS = 100_000
 #: Layers that this process wrote, by path: the only ones it may remove.
 _OWN_LAYERS: set[str] = set()
 
@@ -78,11 +81,15 @@ class LayeredTable:
         latest = rows.groupBy(*self.keys).agg(F.max(F.struct(*self.order, *values)).alias("_row"))
         return latest.select(*self.keys, "_row.*").select(*rows.columns)
 
+    def _merged(self, layers: list[tuple[str, int]]) -> DataFrame:
+        """One row per key of several layers. Each has a key once at most, so the rows are dealt out evenly."""
+        tasks = math.ceil(sum(rows for _, rows in layers) / TASK_ROWS)
+        return self._latest(self._rows([name for name, _ in layers]).repartition(max(1, tasks), *self.keys))
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of the newest manifest, or of the one named; empty if nothing was written yet."""
-        layers = [name for name, _ in self.layers(version)]
-        rows = self._rows(layers)
-        return rows if len(layers) < 2 else self._latest(rows)
+        layers = self.layers(version)
+        return self._rows([name for name, _ in layers]) if len(layers) < 2 else self._merged(layers)
 
     def _write_layer(self, rows: DataFrame) -> tuple[str, int]:
         name = uuid.uuid4().hex[:12]
@@ -113,14 +120,13 @@ class LayeredTable:
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``; a key keeps its row of the largest order. ``rows`` is read once, to its end."""
         layers = self.layers()
-        name, merged = self._write_layer(self._latest(self._typed(rows)))
+        new = self._write_layer(self._latest(self._typed(rows)))
+        merged = new[1]
         keep = len(layers)
         while keep and layers[keep - 1][1] <= merged:
             keep -= 1
             merged += layers[keep][1]
-        added = (name, merged)
-        if keep < len(layers):
-            added = self._write_layer(self._latest(self._rows([n for n, _ in layers[keep:]] + [name])))
+        added = self._write_layer(self._merged([*layers[keep:], new])) if keep < len(layers) else new
         if added[1] or not layers:
             self._commit(layers[:keep] + [added])
 

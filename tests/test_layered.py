@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.sources import layered
 from blotter.sources.layered import LayeredTable
@@ -93,3 +94,14 @@ def test_only_own_layers_are_removed(spark, tmp_path, monkeypatch):
     for _ in range(3):
         table.replace(spark.createDataFrame([(1, "b", 1)], SCHEMA))
     assert len(table.unused()) == 1 and os.path.isdir(table.unused()[0])
+
+
+def test_a_task_merges_few_rows_however_large_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered, "TASK_ROWS", 100)
+    table = _table(spark, tmp_path)
+    table.upsert(spark.range(4000).selectExpr("int(id) k", "'old' v", "0 at"))
+    table.upsert(spark.range(1000).selectExpr("int(id) k", "'new' v", "1 at"))
+    assert len(table.layers()) == 2
+    rows = table.read()
+    tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in tasks) < 200 and rows.where("v = 'new'").count() == 1000
