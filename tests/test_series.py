@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import numpy as np
 import pytest
@@ -150,3 +151,15 @@ def test_lags_longer_than_the_series_leave_no_rows(spark, monkeypatch):
     monkeypatch.setattr(series, "lag_scan_stage", lambda *_: scan)
     got = series.auto_difference(spark, "").collect()
     assert len(got) == 20 and all(r["series"] == "b" and r["lags"] == [] for r in got)
+
+
+def test_lag_scan_tests_each_lag_once(spark, tmp_path):
+    def noted(pdf):
+        (tmp_path / f"{uuid.uuid4()}").touch()
+        return pdf
+
+    rows = _series(spark, np.random.default_rng(6).normal(size=90)).select("series", "t", "y")
+    scan = series.lag_scan_table(rows.groupBy("series").applyInPandas(noted, rows.schema), max_lag=6, block=3).collect()
+    assert len(list(tmp_path.iterdir())) == 1
+    assert [r["lag"] for r in scan if r["is_min_adf"]] == [min(scan, key=lambda r: (r["adf"], r["lag"]))["lag"]]
+    assert [r["lag"] for r in scan if r["is_max_corr"]] == [max(scan, key=lambda r: (abs(r["r"]), r["lag"]))["lag"]]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from blotter.plans import cleaning, taxonomy, terms
+from blotter.plans import cleaning, series, taxonomy, terms
 from blotter.plans.stages import stage_path
 from blotter.sources.tables import SCHEMAS
 
@@ -35,3 +35,10 @@ def test_term_tables_write_no_clean_table(spark, folder):
     # The same from the written table.
     tokens = terms.incident_tokens(cleaning.clean_table(spark, folder), taxonomy.serving_taxonomy_table(spark, folder))
     assert {tuple(r) for r in terms.vocabulary(tokens).collect()} == words
+
+
+def test_daily_series_write_no_feature_table(spark, folder):
+    busy = {(r["series"], str(r["date"])): r["y"] for r in series.daily_incident_series(spark, folder).where("y > 0").collect()}
+    assert stage_path(spark, folder, "features") is None and stage_path(spark, folder, "clean_incidents") is None
+    days = {"2010-01-02": "robbery", "2011-02-02": "robbery", "2010-03-02": "burglary", "2010-05-02": None}
+    assert busy == {(name, day): 1.0 for day, own in days.items() for name in (own, "all") if name}
